@@ -31,7 +31,11 @@ from metqc.sources.logger import data_records, explode_values, with_record_numbe
 LEVEL_KEYS = ["station", "variable", "ts"]
 # Time column of wide tables; variable names such as TS would clash with "ts" (names are case-insensitive).
 WIDE_TS = "DATECT"
-NULL_DOUBLE = F.lit(None).cast("double")
+
+
+def null_double() -> Column:
+    return F.lit(None).cast("double")
+
 RADIATION_TERMS = ("SW_IN_5_1_1", "LW_IN_5_1_1", "SW_OUT_5_1_1", "LW_OUT_5_1_1")
 WIND_VECTOR = ("WS_6_1_1_WVc(1)", "WS_6_1_1_WVc(2)")
 _MARK = "__first_table__"
@@ -103,7 +107,7 @@ def derive_logger_variables(wide: DataFrame, names: list[str], canonical: list[s
     cols: dict[str, Column] = {n: F.col(f"`{n}`") for n in names}
 
     def get(n: str) -> Column:
-        return cols.get(n, NULL_DOUBLE)
+        return cols.get(n, null_double())
 
     sw_in, lw_in, sw_out, lw_out = (get(n) for n in RADIATION_TERMS)
     cols["RN_5_1_1"] = sw_in + lw_in - sw_out - lw_out
@@ -111,7 +115,7 @@ def derive_logger_variables(wide: DataFrame, names: list[str], canonical: list[s
         flag = get(f"G_ISCAL_4_1_{k}")
         g = f"G_4_1_{k}"
         if g in cols:
-            cols[g] = F.when(flag.isNotNull() & (flag != 0), NULL_DOUBLE).otherwise(cols[g])
+            cols[g] = F.when(flag.isNotNull() & (flag != 0), null_double()).otherwise(cols[g])
     for n in list(cols):
         if re.fullmatch(r"SWC_4_[0-9]+_1", n):
             cols[n] = cols[n] * 100.0
@@ -131,10 +135,10 @@ def derive_logger_variables(wide: DataFrame, names: list[str], canonical: list[s
 def mean_of_present(values: list[Column]) -> Column:
     """Row-wise mean of the non-null columns; null when none is present."""
     if not values:
-        return NULL_DOUBLE
+        return null_double()
     present = F.filter(F.array(*values), lambda x: x.isNotNull())
     total = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(present) > 0, total / F.size(present)).otherwise(NULL_DOUBLE)
+    return F.when(F.size(present) > 0, total / F.size(present)).otherwise(null_double())
 
 
 def pad_station_grid(wide: DataFrame, mark: str | None = None) -> DataFrame:
