@@ -362,3 +362,121 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.join(files, ["station", "logger_table"]).select(
         "station", "logger_table", F.col("lines").cast("long"), "distinct_ts", F.col("identical").cast("long"), "conflicting", "files"
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names). Each states
+# what its query returns and is used by the tests to check the Spark plan.
+
+VALID_RECORDS_CTE = r"""
+WITH lines AS (
+    SELECT *, regexp_replace(line, '\r$', '') AS text FROM logger_lines
+), names AS (
+    SELECT file_name,
+           list_transform(string_split(text, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\1')) AS names
+    FROM lines WHERE line_no = 2
+), data AS (
+    SELECT l.station, l.logger_table, l.file_name, l.line_no,
+           list_transform(string_split(l.text, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\1')) AS fields,
+           try_strptime(substr(l.text, 2, 19), '%Y-%m-%d %H:%M:%S') AS ts
+    FROM lines l
+    WHERE l.line_no >= 5
+      AND regexp_matches(l.text, '^"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"')
+), valid AS (
+    SELECT d.*, n.names,
+           TRY_CAST(TRY_CAST(d.fields[list_position(n.names, 'RECORD')] AS DOUBLE) AS BIGINT) AS record
+    FROM data d JOIN names n USING (file_name)
+    WHERE d.ts IS NOT NULL AND len(d.fields) = len(n.names)
+), deduped AS (
+    SELECT * FROM (
+        SELECT v.*, row_number() OVER (
+            PARTITION BY station, logger_table, ts ORDER BY file_name DESC, line_no ASC) AS rn
+        FROM valid v) WHERE rn = 1
+), deduped_values AS (
+    SELECT station, logger_table, file_name, line_no, ts, record, variable,
+           CASE WHEN field IN ('NAN', '') OR isnan(TRY_CAST(field AS DOUBLE)) THEN NULL
+                ELSE TRY_CAST(field AS DOUBLE) END AS value
+    FROM (SELECT *, unnest(names) AS variable, unnest(fields) AS field FROM deduped)
+    WHERE variable NOT IN ('TIMESTAMP', 'RECORD')
+)
+"""
+
+SCREEN_LINES_SQL = r"""
+SELECT file_name, line_no,
+       regexp_matches(regexp_replace(line, '\r$', ''),
+                      '^"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"') AS kept
+FROM logger_lines WHERE line_no >= 5
+"""
+
+DEDUPED_RECORDS_SQL = VALID_RECORDS_CTE + """
+SELECT station, logger_table, ts, file_name, line_no, record FROM deduped
+"""
+
+HALF_HOUR_MEANS_SQL = VALID_RECORDS_CTE + """
+SELECT station, logger_table, variable, time_bucket(INTERVAL 30 MINUTE, ts) AS ts,
+       avg(value) AS value, count(value) AS n
+FROM deduped_values GROUP BY ALL
+"""
+
+HALF_HOUR_PRECIPITATION_SQL = VALID_RECORDS_CTE + """
+SELECT station, time_bucket(INTERVAL 30 MINUTE, ts) AS ts,
+       sum(value) AS total, avg(value) * 30 AS scaled, count(value) AS n
+FROM deduped_values WHERE logger_table = 'L03_F02' AND variable = 'P_12_1_1' GROUP BY ALL
+"""
+
+DAILY_PRECIPITATION_SQL = VALID_RECORDS_CTE + """
+SELECT station, CAST(ts - INTERVAL 1 MICROSECOND AS DATE) AS day,
+       sum(value) AS total, count(value) AS n, count(value) = 1440 AS complete
+FROM deduped_values WHERE logger_table = 'L03_F02' AND variable = 'P_12_1_1' GROUP BY ALL
+"""
+
+DELIVERY_DAY_SQL = VALID_RECORDS_CTE + """
+SELECT station, logger_table, ts, CAST(ts - INTERVAL 1 MICROSECOND AS DATE) AS day FROM deduped
+"""
+
+INTERVAL_SQL = VALID_RECORDS_CTE + """
+, steps AS (
+    SELECT station, logger_table,
+           epoch(ts) - epoch(lag(ts) OVER (PARTITION BY station, logger_table ORDER BY ts)) AS step
+    FROM deduped
+), counts AS (
+    SELECT station, logger_table, CAST(step AS BIGINT) AS step, count(*) AS n
+    FROM steps WHERE step > 0 GROUP BY ALL
+)
+SELECT station, logger_table, step AS interval_seconds, n AS n_steps FROM (
+    SELECT *, row_number() OVER (PARTITION BY station, logger_table ORDER BY n DESC, step ASC) AS rn
+    FROM counts) WHERE rn = 1
+"""
+
+GAPS_SQL = VALID_RECORDS_CTE + """
+, steps AS (
+    SELECT station, logger_table, lag(ts) OVER (PARTITION BY station, logger_table ORDER BY ts) AS prev_ts, ts,
+           CASE logger_table WHEN 'L01_F01' THEN 600 WHEN 'L02_F01' THEN 600
+                             WHEN 'L03_F02' THEN 60 WHEN 'L04_F01' THEN 1800 END AS expected
+    FROM deduped
+)
+SELECT station, logger_table, prev_ts, ts, CAST(epoch(ts) - epoch(prev_ts) AS BIGINT) AS step_seconds,
+       CASE WHEN epoch(ts) - epoch(prev_ts) > expected THEN 'long' ELSE 'short' END AS kind
+FROM steps WHERE prev_ts IS NOT NULL AND epoch(ts) - epoch(prev_ts) <> expected
+"""
+
+READ_ARCHIVE_VALUES_SQL = r"""
+WITH lines AS (
+    SELECT DISTINCT file_name, line_no, station, line FROM archive_lines
+), data AS (
+    SELECT station, file_name, line_no, string_split(line, ',') AS f,
+           try_strptime(trim(string_split(line, ',')[1]), '%d/%m/%Y %H:%M') AS ts
+    FROM lines
+), firsts AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, ts ORDER BY line_no) AS rn
+                   FROM data WHERE ts IS NOT NULL) WHERE rn = 1
+), cols AS (
+    SELECT v.position, v.name, fl.position AS flag_position
+    FROM archive_columns v LEFT JOIN archive_columns fl ON fl.name = v.name || '_flag'
+    WHERE v.position > 1 AND v.name NOT LIKE '%\_flag' ESCAPE '\'
+)
+SELECT station, file_name, ts, name AS variable,
+       CASE WHEN isnan(TRY_CAST(regexp_replace(trim(f[position]), '^0+([-+.0-9])', '\1') AS DOUBLE)) THEN NULL
+            ELSE TRY_CAST(regexp_replace(trim(f[position]), '^0+([-+.0-9])', '\1') AS DOUBLE) END AS value,
+       TRY_CAST(f[flag_position] AS INTEGER) AS flag
+FROM firsts CROSS JOIN cols
+"""
