@@ -160,9 +160,14 @@ def to_level(wide: DataFrame, variables: list[str]) -> DataFrame:
 
 def logger_level0(lines: DataFrame, canonical: list[str]) -> DataFrame:
     """Half-hourly level 0 of every station from raw logger lines."""
-    raw = layout_names(lines)
+    rec, layouts = data_records(lines)
+    raw = sorted(
+        r.n for r in layouts.select(F.explode("names").alias("n")).distinct().collect() if r.n not in ("TIMESTAMP", "RECORD")
+    )
     std = sorted({strip_first_avg_py(n) for n in raw})
-    means = half_hourly_means(lines).withColumn("variable", strip_first_avg(F.col("variable")))
+    values = explode_values(with_record_number(dedupe(rec, ["station", "logger_table", "ts"]), layouts))
+    means = resample_mean(values, ["station", "logger_table", "variable"])
+    means = means.withColumn("variable", strip_first_avg(F.col("variable")))
     wide = joined_tables(means, std)
     derived = derive_logger_variables(wide, std, canonical)
     padded = pad_station_grid(derived, _MARK)

@@ -102,6 +102,9 @@ def file_layouts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .dropDuplicates(["file_name"])
         .withColumn("layout_id", F.xxhash64("layout_text"))
     )
+    # One row per file: keep it cached so size checks and joins do not rescan the lines
+    # (a lost block is recomputed from the scan).
+    h = h.persist()
     files = h.select("file_name", "layout_id")
     layouts = (
         h.select("layout_id", "layout_text")
