@@ -26,6 +26,7 @@ from metqc.functions.names import (
 )
 from metqc.operators.timeseries import HALF_HOUR, dedupe, grid_points, resample_mean
 from metqc.profile import LOGGER_TABLE_ORDER
+from metqc.session import cut_lineage
 from metqc.sources.logger import data_records, explode_values, with_record_number
 
 LEVEL_KEYS = ["station", "variable", "ts"]
@@ -167,9 +168,11 @@ def logger_level0(lines: DataFrame, canonical: list[str]) -> DataFrame:
     std = sorted({strip_first_avg_py(n) for n in raw})
     values = explode_values(with_record_number(dedupe(rec, ["station", "logger_table", "ts"]), layouts))
     means = resample_mean(values, ["station", "logger_table", "variable"])
-    means = means.withColumn("variable", strip_first_avg(F.col("variable")))
+    # The means feed both the pivot and the first-table marker, and the wide rows feed both the
+    # grid bounds and the grid join: materialise each once instead of recomputing the scan.
+    means = cut_lineage(means.withColumn("variable", strip_first_avg(F.col("variable"))))
     wide = joined_tables(means, std)
-    derived = derive_logger_variables(wide, std, canonical)
+    derived = cut_lineage(derive_logger_variables(wide, std, canonical))
     padded = pad_station_grid(derived, _MARK)
     return to_level(padded, canonical)
 
