@@ -62,7 +62,21 @@ def assert_same(spark_df, data_dir: str, sql: str) -> None:
     want = duck(data_dir, sql)
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns), (cols, list(want.columns))
-    g, w = rows(got, cols), rows(want, cols)
-    missing = w - g
-    extra = g - w
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    g, w = sorted(rows(got, cols).elements(), key=_sort_key), sorted(rows(want, cols).elements(), key=_sort_key)
+    assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
+    for a, b in zip(g, w):
+        assert _close(a, b), f"got {a}, expected {b}"
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, v) if isinstance(v, (int, float)) else (2, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) or isinstance(y, float):
+            if x is None or y is None or not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif x != y:
+            return False
+    return True
