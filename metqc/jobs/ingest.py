@@ -480,3 +480,26 @@ SELECT station, file_name, ts, name AS variable,
        TRY_CAST(f[flag_position] AS INTEGER) AS flag
 FROM firsts CROSS JOIN cols
 """
+
+NET_RADIATION_SQL = VALID_RECORDS_CTE + """
+, means AS (
+    SELECT station, variable, time_bucket(INTERVAL 30 MINUTE, ts) AS ts, avg(value) AS value
+    FROM deduped_values WHERE logger_table = 'L01_F01' GROUP BY ALL
+)
+SELECT station, ts,
+       max(value) FILTER (WHERE variable = 'SW_IN_5_1_1_Avg') + max(value) FILTER (WHERE variable = 'LW_IN_5_1_1_Avg')
+       - max(value) FILTER (WHERE variable = 'SW_OUT_5_1_1_Avg') - max(value) FILTER (WHERE variable = 'LW_OUT_5_1_1_Avg')
+       AS RN_5_1_1
+FROM means GROUP BY station, ts
+"""
+
+WIND_SQL = VALID_RECORDS_CTE + """
+, means AS (
+    SELECT station, variable, time_bucket(INTERVAL 30 MINUTE, ts) AS ts, avg(value) AS value
+    FROM deduped_values WHERE logger_table = 'L01_F01' GROUP BY ALL
+)
+SELECT station, ts,
+       max(value) FILTER (WHERE variable = 'WS_6_1_1_WVc(1)') AS WS_6_1_1,
+       max(value) FILTER (WHERE variable = 'WS_6_1_1_WVc(2)') AS WD_6_1_1
+FROM means GROUP BY station, ts
+"""
