@@ -28,7 +28,10 @@ from metqc.session import broadcast_if_small
 N_CYCLE = 8  # periodic basis functions over the 24-hour day
 N_MIN = 10  # a series needs more than this many values to be fitted
 DAY = 86400.0
-LAMBDAS = [10.0**e for e in np.arange(-4.0, 6.5, 1.0)]
+LAMBDAS = [10.0**e for e in np.arange(-3.0, 7.5, 1.0)]
+# Each effective degree of freedom counts 1.4 times in GCV, which counters its tendency to
+# under-smooth short series (Kim and Gu 2004).
+GCV_GAMMA = 1.4
 
 
 def _bspline_weights(u: Column) -> list[Column]:
@@ -129,7 +132,7 @@ def solve_series(pdf: pd.DataFrame) -> pd.DataFrame:
             except np.linalg.LinAlgError:
                 continue
             rss = max(yy - 2.0 * beta @ xty + beta @ xtx @ beta, 0.0)
-            denom = n - edf
+            denom = n - GCV_GAMMA * edf
             if denom <= 0.5:
                 continue
             gcv = n * rss / (denom * denom)
