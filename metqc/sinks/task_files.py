@@ -12,7 +12,8 @@ import hashlib
 import pandas as pd
 
 
-def _filesystem(uri: str):
+def filesystem_of(uri: str):
+    """The PyArrow file system of a URI or local path, and the path within it."""
     from pyarrow import fs
 
     if uri.startswith("file:"):
@@ -33,7 +34,7 @@ def write_text_file(uri_dir: str, name: str, lines: list[str], line_sep: str, ov
     """
     from pyarrow import fs
 
-    filesystem, base = _filesystem(uri_dir)
+    filesystem, base = filesystem_of(uri_dir)
     path = f"{base.rstrip('/')}/{name}"
     exists = filesystem.get_file_info(path).type != fs.FileType.NotFound
     if exists and not overwrite:
