@@ -28,7 +28,6 @@ MAX_WORDS = 200_000
 _ROWS_AT_ONCE = 256
 _NEVER = 1 << 60
 _NONE = -1
-_LOOKAHEAD = 8
 
 
 _PIECE_START = re.compile(r" (?=\S)")
@@ -122,7 +121,7 @@ class Transducer:
             if token is not None and (last[begin] == _NONE or self._stay_apart(last[begin], token)):
                 break
         last, start, emitted = (*last, token), start + bytes((begin,)), ()
-        while len(pending) > _LOOKAHEAD and (cut := self._settled(pending, start)):
+        while pending and (cut := self._settled(pending, start)):
             before = last[cut]
             emitted += (before,)
             pending, last, start = pending[cut:], last[cut:], bytes(max(0, k - cut) for k in start[cut:])
