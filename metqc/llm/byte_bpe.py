@@ -14,6 +14,7 @@ import codecs
 import hashlib
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_WORDS = 200_000
+MAX_STATES = 150_000
+MAX_WORDS = 100_000
 _ROWS_AT_ONCE = 256
 _NEVER = 1 << 60
 _NONE = -1
@@ -178,7 +179,7 @@ class _Words:
 
     def __init__(self, transducer: Transducer):
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces = _Recent(lambda piece: np.array(transducer.encode(piece.encode("utf-8")), "<u4").tobytes())
+        self.pieces = _Recent(lambda piece: struct.pack(f"<{len(ids := transducer.encode(piece.encode('utf-8')))}I", *ids))
         self.words = _Recent(lambda word: self.whole(" " + word))
 
     def whole(self, text: str) -> bytes:

@@ -6,7 +6,7 @@ number of leading zeros and the ten bits after the first one. Four registers mak
 as one 64-bit integer, so band keys are the compressed registers themselves.
 
 Documents with equal sets are one class; links are sought between classes only. In every band
-bucket all classes are first compared with the bucket's smallest class. What that leaves in
+bucket all classes are first compared with one of them. What that leaves in
 separate components is then compared with the rest of the bucket in blocks of sketches. Both
 steps estimate the similarity from the registers, corrected for chance collisions, and confirm
 the survivors on the full shingle sets. Large groups so cost few comparisons and no link
@@ -94,13 +94,15 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         cells = column.slice(row, 1).flatten()
         node, size, label = (cells.field(c).to_numpy(zero_copy_only=False) for c in ("set_hash", "n_shingles", "component"))
         bands = cells.field("bands").flatten().to_numpy(zero_copy_only=False)
-        return node, size, label, np.ascontiguousarray(bands).view(np.uint16).reshape(len(node), REGISTERS)
+        bands = np.ascontiguousarray(bands).reshape(len(node), -1)
+        return node, size, label, bands, bands.view(np.uint16)
 
     for batch in batches:
+        band, once = batch.column("band").to_pylist(), batch.column("once").to_pylist()
         found = []
         for row in range(batch.num_rows):
-            node_a, size_a, label_a, regs_a = block(batch.column("few"), row)
-            node_b, size_b, label_b, regs_b = block(batch.column("all"), row)
+            node_a, size_a, label_a, bands_a, regs_a = block(batch.column("few"), row)
+            node_b, size_b, label_b, bands_b, regs_b = block(batch.column("all"), row)
             for i in range(len(node_a)):
                 small, large = np.minimum(size_a[i], size_b), np.maximum(size_a[i], size_b)
                 maybe = np.flatnonzero((label_b != label_a[i]) & (small >= SIMILARITY * large))
@@ -110,7 +112,12 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 equal = ((regs_b[maybe] == regs_a[i]) & (regs_a[i] != 0)).sum(axis=1)
                 estimate = (equal / used - _CHANCE) / (1 - _CHANCE)
                 spread = 4.5 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / used)
-                near = node_b[maybe[estimate >= SIMILARITY - spread]]
+                close = estimate >= SIMILARITY - spread
+                if once[row]:
+                    # A pair is compared in the first band that both share, not in every one.
+                    shared = (bands_b[maybe] == bands_a[i]) & (bands_a[i] != 0)
+                    close &= shared.argmax(axis=1) == band[row]
+                near = node_b[maybe[close]]
                 found.append(np.stack([np.full(len(near), node_a[i]), near]))
         pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
@@ -135,16 +142,19 @@ def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["set_hash", "text"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(few: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Confirmed links between the classes in ``few`` and all ``members`` of their buckets."""
+def _links(few: DataFrame, members: DataFrame, texts: DataFrame, once: bool) -> DataFrame:
+    """Confirmed links between the classes in ``few`` and all ``members`` of their buckets.
+
+    With ``once`` a pair is looked at in its first common bucket only.
+    """
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
         cell = F.struct("set_hash", "n_shingles", "component", "bands")
         size = df.groupBy("bucket").agg(F.count("*").alias("n"))
         part = F.pmod(F.xxhash64("set_hash", F.lit(1)), F.ceil(F.col("n") / BLOCK))
-        return df.join(size, "bucket").groupBy("bucket", part.alias("part")).agg(F.collect_list(cell).alias(name)).drop("part")
+        return df.join(size, "bucket").groupBy("bucket", "band", part.alias("part")).agg(F.collect_list(cell).alias(name)).drop("part")
 
-    pairs = blocks(few, "few").join(blocks(members, "all"), "bucket").select("few", "all")
+    pairs = blocks(few, "few").join(blocks(members, "all").drop("band"), "bucket").select("few", "all", "band", F.lit(once).alias("once"))
     pairs = materialise(pairs.mapInArrow(_likely_pairs, "a long, b long").distinct(), "pairs")
     side = [texts.select(F.col("set_hash").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
     return materialise(pairs.join(side[0], "a").join(side[1], "b").mapInArrow(_confirmed, "a long, b long"), "links")
@@ -160,10 +170,12 @@ def _grouped(docs: DataFrame) -> DataFrame:
     keys = classes.select("set_hash", F.posexplode("bands").alias("band", "value")).where("value <> 0")
     # Buckets with the same members need one comparison only.
     digest = F.bit_xor(F.xxhash64("set_hash")).alias("digest")
-    buckets = keys.groupBy("band", "value").agg(F.count("*").alias("size"), F.min("set_hash").alias("leader"), digest)
-    buckets = buckets.where("size > 1").groupBy("size", "leader", "digest").agg(F.min(F.struct("band", "value")).alias("key"))
-    buckets = buckets.select("key.*", "leader", F.xxhash64("key").alias("bucket"))
-    members = materialise(keys.join(buckets, ["band", "value"]).select("bucket", "leader", "set_hash"), "members")
+    # The leader differs from bucket to bucket, so a class meets many others of a large group.
+    leader = F.min(F.struct(F.xxhash64("set_hash", "band", "value"), "set_hash"))["set_hash"].alias("leader")
+    buckets = keys.groupBy("band", "value").agg(F.count("*").alias("size"), leader, digest)
+    buckets = buckets.where("size > 1").groupBy("size", "digest").agg(F.min(F.struct("band", "value", "leader")).alias("key"))
+    buckets = buckets.select("key.*", F.xxhash64("key.band", "key.value").alias("bucket"))
+    members = materialise(keys.join(buckets, ["band", "value"]).select("bucket", "band", "leader", "set_hash"), "members")
 
     wanted = members.select("set_hash").distinct().join(classes.select("set_hash", "doc_id"), "set_hash")
     wanted = wanted.withColumnRenamed("doc_id", "wanted_id")
@@ -173,7 +185,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
     members = members.join(classes.drop("doc_id"), "set_hash")
     alone = members.withColumn("component", F.col("set_hash"))
-    links = _links(alone.where("set_hash = leader"), alone, texts)
+    links = _links(alone.where("set_hash = leader"), alone, texts, once=False)
     groups = connected_components(links)
 
     labelled = members.join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left")
@@ -182,7 +194,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     open_buckets = labelled.join(heads, "bucket").where("component <> head").drop("head")
     open_buckets = materialise(open_buckets, "unlinked")
     rest = labelled.join(open_buckets.select("bucket").distinct(), "bucket", "left_semi")
-    groups = connected_components(links.union(_links(open_buckets, rest, texts)))
+    groups = connected_components(links.union(_links(open_buckets, rest, texts, once=True)))
 
     named = filled.select("doc_id", "set_hash").join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left")
     named = named.groupBy(F.coalesce("component", "set_hash").alias("component")).agg(F.min("doc_id").alias("component_id"))

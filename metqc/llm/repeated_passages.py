@@ -100,6 +100,10 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[bit >> 3] >> (bit & 7)) & 1 == 1
 
 
+def _run_ids(doc_key: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(doc_key.view(np.uint64) + mix(start.astype(np.uint64)))
+
+
 def _batch(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64) if c.dtype == np.uint64 else c.astype(np.int64)) for c in columns.values()], list(columns))
 
@@ -126,12 +130,14 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for first, data, offsets in text_slices(batch.column("text"), _SLICE):
                 run = window_runs(data, offsets, length)
                 keep = _passes(shared.value, run["anchor"])
-                yield _batch({"doc_key": keys[first + run["row"][keep]]} | {k: run[k][keep] for k in ("start", "size", "anchor", "content")})
+                own = keys[first + run["row"][keep]]
+                yield _batch({"doc_key": own} | {k: run[k][keep] for k in ("start", "size", "anchor", "content")} | {"run": _run_ids(own, run["start"][keep])})
 
-    found = materialise(docs.mapInArrow(runs, "doc_key long, start long, size long, anchor long, content long"), "runs")
-    contents = materialise(found.groupBy("anchor", "content").agg(F.count("*").alias("n")), "run-contents")
+    found = materialise(docs.mapInArrow(runs, "doc_key long, start long, size long, anchor long, content long, run long"), "runs")
+    contents = materialise(found.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("run").alias("run")), "run-contents")
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    surroundings = share(_hash_filter(mixed, "anchor"))
+    # One run stands for all with the same content.
+    examined = share(_hash_filter(contents.join(mixed, "anchor", "left_semi"), "run"))
     whole = found.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +145,7 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             keys = batch.column("doc_key").to_numpy(zero_copy_only=False)
             for first, data, offsets in text_slices(batch.column("text"), _SLICE):
                 run = window_runs(data, offsets, length)
-                keep = np.flatnonzero(_passes(surroundings.value, run["anchor"]))
+                keep = np.flatnonzero(_passes(examined.value, _run_ids(keys[first + run["row"]], run["start"])))
                 size = run["size"][keep]
                 step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 window = run["windows"][np.repeat(run["at"][keep], size) + step]
