@@ -10,7 +10,7 @@ from metqc.operators import timeseries as ts_ops
 from metqc.operators.qc import mask_calibration as mask_calibration_op
 from metqc.plans import level0 as l0
 from metqc.profile import EXPECTED_INTERVAL_SECONDS, LOGGER_TABLE_ORDER
-from metqc.session import broadcast_if_small, work_path
+from metqc.session import work_path
 from metqc.sources import archive as archive_src
 from metqc.sources import flux as flux_src
 from metqc.sources import logger as logger_src
@@ -247,7 +247,7 @@ def join_loggers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct((F.when(F.col("value").isNull(), 100).otherwise(0) + rank).alias("r"), F.col("value").alias("v")))["v"].alias("value")
     )
     rows = m.filter(F.col("logger_table") == LOGGER_TABLE_ORDER[0]).select("station", "ts").distinct()
-    names = broadcast_if_small(m.select("station", "variable").distinct())
+    names = m.select("station", "variable").distinct()
     return rows.join(names, "station").join(best, ["station", "ts", "variable"], "left").select(
         "station", "ts", "variable", "value"
     )
@@ -267,7 +267,7 @@ def align_loggers(spark: SparkSession, data_dir: str) -> DataFrame:
     logger_vals = m.groupBy("station", "ts", "variable").agg(
         F.min(F.struct((F.when(F.col("value").isNull(), 100).otherwise(0) + rank).alias("r"), F.col("value").alias("v")))["v"].alias("value")
     )
-    logger_names = broadcast_if_small(m.select("station", "variable").distinct())
+    logger_names = m.select("station", "variable").distinct()
     logger = kept.join(logger_names, "station").join(logger_vals, ["station", "ts", "variable"], "left")
     flux = flux_src.latest_flux(flux_src.read_flux_summaries(t.flux_lines))
     flux_cols = [flux_src.output_name(c) for c in flux_src.FLUX_COLUMNS]
@@ -335,7 +335,8 @@ def upsert_rows(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-04 00
     lines = Tables(spark, data_dir).logger_lines
     rec, layouts = logger_src.data_records(lines)
     rec = logger_src.with_record_number(rec, layouts).select("station", "logger_table", "ts", "file_name", "line_no", "record")
-    is_stored = fetch_stamp(F.col("file_name")) <= F.to_timestamp(F.lit(cutoff))
+    # A file without a fetch time in its name counts as newly arrived.
+    is_stored = F.coalesce(fetch_stamp(F.col("file_name")) <= F.to_timestamp(F.lit(cutoff)), F.lit(False))
     stored = ts_ops.dedupe(rec.filter(is_stored), RECORD_KEYS)
     batch = ts_ops.dedupe(rec.filter(~is_stored), RECORD_KEYS)
     return upsert(stored, batch, RECORD_KEYS, prefer)

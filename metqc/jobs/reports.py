@@ -11,7 +11,7 @@ from metqc.operators.fill import FillContext, apply_plan, fill_stage
 from metqc.operators.timeseries import HALF_HOUR, bin_start, grid_points
 from metqc.plans import level1 as l1
 from metqc.profile import QC_LABELS, FillStep, canonical_variables, fill_steps
-from metqc.session import broadcast_if_small, cut_lineage, work_path
+from metqc.session import cut_lineage, work_path
 from metqc.sinks.level_store import read_level, write_level
 from metqc.sources import flux as flux_src
 from metqc.sources import reanalysis as rean_src
@@ -57,7 +57,7 @@ def daylight_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day or night of every station half-hour of level 0, from the sun's position."""
     t = Tables(spark, data_dir)
     rows = build_logger_level0(t).select("station", "ts").distinct()
-    pos = broadcast_if_small(t.stations.select("station", "lat", "lon"))
+    pos = t.stations.select("station", "lat", "lon")
     return rows.join(pos, "station").select("station", "ts", is_daylight(F.col("ts"), F.col("lat"), F.col("lon")).alias("daylight"))
 
 
@@ -107,11 +107,11 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles (rank error <= 1/1000) and distinct counts (rsd 2%) per series."""
-    lvl = build_logger_level0(Tables(spark, data_dir)).filter(F.col("value").isNotNull())
+    lvl = build_logger_level0(Tables(spark, data_dir))
     g = lvl.groupBy("station", "variable").agg(
         F.count("value").alias("n"),
         F.percentile_approx("value", [0.25, 0.5, 0.75], 10000).alias("_q"),
-        F.approx_count_distinct("value", 0.02).alias("distinct"),
+        F.when(F.count("value") > 0, F.approx_count_distinct("value", 0.02)).alias("distinct"),
     )
     return g.select("station", "variable", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "distinct")
 
@@ -158,7 +158,7 @@ def wind_rose(spark: SparkSession, data_dir: str, sector_deg: int = 30, class_ms
 
 def _station_reanalysis_hours(t: Tables) -> DataFrame:
     hours = rean_src.latest_hours(rean_src.read_reanalysis(t.reanalysis, t.reanalysis_names))
-    cells = broadcast_if_small(t.stations.select("station", "grid_cell"))
+    cells = t.stations.select("station", "grid_cell")
     return hours.join(cells, "grid_cell").select("station", "variable", "time", "value")
 
 
@@ -209,7 +209,7 @@ def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     g = build_logger_level0(t).groupBy("station", "variable").agg(
         F.count("*").alias("expected"), F.count_if(F.col("qc") == 0).alias("observed")
     )
-    net = broadcast_if_small(t.stations.select("station", "network"))
+    net = t.stations.select("station", "network")
     return g.join(net, "station", "left").select(
         "station", "variable", "network", "expected", "observed", (F.col("observed") / F.col("expected")).alias("fraction")
     )
@@ -218,7 +218,7 @@ def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per network and day: stations reporting and the share of expected level-0 cells observed."""
     t = Tables(spark, data_dir)
-    net = broadcast_if_small(t.stations.select("station", "network"))
+    net = t.stations.select("station", "network")
     lvl = build_logger_level0(t).join(net, "station", "left")
     obs = F.col("qc") == 0
     # Pre-aggregate per station and day, then roll up to the network (no distinct over raw rows).
@@ -254,7 +254,8 @@ def energy_balance_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def picked_cells(picks: DataFrame, methods: list[str]) -> DataFrame:
     """Every half-hour covered by a pick, the latest pick winning where picks overlap."""
-    p = picks.filter(F.col("method").isin(methods))
+    first = F.timestamp_seconds(F.ceil(F.unix_micros("ts_from") / (HALF_HOUR * 1_000_000)) * HALF_HOUR)
+    p = picks.filter(F.col("method").isin(methods)).withColumn("ts_from", first).filter("ts_from <= ts_to")
     cells = grid_points(
         p.select("pick_id", "station", "variable", "method", "reviewer", "picked_at", "ts_from", "ts_to"),
         ["pick_id", "station", "variable", "method", "reviewer", "picked_at"],

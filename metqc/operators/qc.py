@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metqc.profile import bounds_rules
-from metqc.session import broadcast_if_small
 
 AUTO_VALIDATOR = "auto"
 
@@ -20,7 +19,7 @@ def range_check(level: DataFrame, bounds: DataFrame, rule_set: str = "pipeline")
     b = bounds_rules(bounds, rule_set).select(
         "variable", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.col("clamp_below").alias("_clamp")
     )
-    j = level.join(broadcast_if_small(b), "variable", "left")
+    j = level.join(b, "variable", "left")
     v, lo, hi, clamp = F.col("value"), F.col("_lo"), F.col("_hi"), F.col("_clamp")
     checked = (
         F.when(v.isNull() | lo.isNull(), v)

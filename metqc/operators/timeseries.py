@@ -29,8 +29,8 @@ def first_arrival() -> Column:
 def dedupe(df: DataFrame, keys: Sequence[str], prefer: Column | None = None) -> DataFrame:
     """One row per key, the row with the greatest ``prefer`` value.
 
-    Written as an aggregate (``max_by``) rather than a ranking window: partial aggregation
-    collapses repeated snapshots before the shuffle, and no sort of the whole table is needed.
+    Written as an aggregate (``max_by``) rather than a ranking window: each task sorts and
+    collapses its own repeated snapshots before the shuffle, so hot keys stay small there.
     """
     prefer = latest_file_first_line() if prefer is None else prefer
     payload = [c for c in df.columns if c not in keys]

@@ -1,4 +1,4 @@
-"""Session helpers: time zone, scratch locations under the checkpoint folder, size-checked broadcast."""
+"""Session helpers: time zone, scratch locations under the checkpoint folder."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Broadcast a side only when it holds at most this many rows (each side is a narrow
-# metadata table: file headers, station configuration, fit coefficients).
-DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -47,14 +42,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and restart its lineage there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast join only after counting the side; otherwise leave it to a shuffle join.
-
-    The count is a cheap narrow scan of a metadata table. Beyond the bound the plain DataFrame
-    is returned and Spark (with AQE) picks a shuffled join, so nothing of unproven size is
-    shipped to every executor.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

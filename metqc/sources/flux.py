@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metqc.operators.timeseries import dedupe
-from metqc.session import broadcast_if_small
 
 # Summary columns delivered as doubles, in output order; 'u*' is renamed u_star.
 FLUX_COLUMNS = [
@@ -47,8 +46,10 @@ def read_flux_summaries(flux_lines: DataFrame) -> DataFrame:
         "fields", F.split(F.regexp_replace("line", "\r$", ""), "\t")
     )
     headers = lines.filter(F.col("line_no") == 1).select("file_name", F.col("fields").alias("names"))
-    data = lines.filter(F.col("line_no") > 2).join(broadcast_if_small(headers), "file_name")
-    data = data.filter(F.size("fields") == F.size("names")).withColumn("m", F.map_from_arrays("names", "fields"))
+    data = lines.filter(F.col("line_no") > 2).join(headers, "file_name")
+    # A short line lacks its last fields; what goes beyond the names has no column.
+    missing = F.array_repeat(F.lit(None).cast("string"), F.size("names"))
+    data = data.withColumn("m", F.map_from_arrays("names", F.slice(F.concat("fields", missing), 1, F.size("names"))))
     out = data.select(
         "station",
         "file_name",

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metqc.session import broadcast_if_small
 
 # Shape of a data line: a double quote, YYYY-MM-DD hh:mm:ss and a closing double quote.
 DATA_LINE_SHAPE = r'^"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"'
@@ -121,7 +120,7 @@ def parse_value(field: Column) -> Column:
     return F.when(field.isin("NAN", "") | F.isnan(num), None).otherwise(num)
 
 
-def data_records(lines: DataFrame, max_layout_rows: int = 100_000) -> tuple[DataFrame, DataFrame]:
+def data_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid data lines, one row each, with their raw fields and the layout that names them.
 
     Returns ``(records, layouts)``. A record is valid when its first field is a quoted real
@@ -130,7 +129,6 @@ def data_records(lines: DataFrame, max_layout_rows: int = 100_000) -> tuple[Data
     when present); ``fields`` excludes nothing, positions match ``layouts.names``.
     """
     files, layouts = file_layouts(lines)
-    layouts = broadcast_if_small(layouts, max_layout_rows)
     n_by_file = files.join(layouts.select("layout_id", "n_names"), "layout_id")
     data = (
         lines.filter(F.col("line_no") >= 5)
@@ -141,7 +139,7 @@ def data_records(lines: DataFrame, max_layout_rows: int = 100_000) -> tuple[Data
     )
     keep = [c for c in ("line_id",) if c in lines.columns]
     rec = (
-        data.join(broadcast_if_small(n_by_file), "file_name")
+        data.join(n_by_file, "file_name")
         .withColumn("fields", unquote_fields(F.col("text")))
         .filter(F.size("fields") == F.col("n_names"))
         .select("station", "logger_table", "file_name", "line_no", "ts", "layout_id", "fields", *keep)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metqc.operators.timeseries import dedupe, grid_points
-from metqc.session import broadcast_if_small
 
 HOUR = 3600
 
@@ -35,6 +34,7 @@ def latest_hours(long: DataFrame) -> DataFrame:
     return dedupe(
         long.select("grid_cell", "variable", "time", "file_name", "line_no", "value"),
         ["grid_cell", "variable", "time"],
+        F.struct("file_name", "line_no"),
     ).select("grid_cell", "variable", "time", "value")
 
 
@@ -54,5 +54,5 @@ def upsample_hold(long: DataFrame) -> DataFrame:
 
 def station_series(held: DataFrame, stations: DataFrame) -> DataFrame:
     """The half-hourly reanalysis of each station's grid cell: ``station, variable, ts, value``."""
-    cells = broadcast_if_small(stations.select("station", "grid_cell"))
+    cells = stations.select("station", "grid_cell")
     return held.join(cells, "grid_cell").select("station", "variable", "ts", "value")
