@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from metqc.functions.solar import is_daylight
 from metqc.operators import smooth
 from metqc.profile import QC_CODE, FillStep
-from metqc.session import cut_lineage
+from metqc.session import broadcast_if_small, cut_lineage
 
 KEYS = ["station", "variable", "ts"]
 N_MIN = 10
@@ -106,7 +106,7 @@ def fill_stage(level: DataFrame, steps: Sequence[FillStep], ctx: FillContext | N
     if "nightzero" in methods:
         if ctx.stations is None:
             raise ValueError("night-zero filling needs station positions")
-        pos = ctx.stations.select("station", F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+        pos = broadcast_if_small(ctx.stations.select("station", F.col("lat").alias("_lat"), F.col("lon").alias("_lon")))
         j = j.join(pos, "station", "left")
         night = ~is_daylight(F.col("ts"), F.col("_lat"), F.col("_lon"))
         is_m = F.col("_method") == "nightzero"
@@ -144,7 +144,7 @@ def fill_stage(level: DataFrame, steps: Sequence[FillStep], ctx: FillContext | N
         cov = covs[0] if len(covs) == 1 else covs[0].unionByName(covs[1])
         j = j.join(cov, KEYS, "left")
         lines = _line_fit(j.filter(F.col("_method").isin("regn", "era5") & F.col("_fit")), ["station", "variable"])
-        j = j.join(lines, ["station", "variable"], "left")
+        j = j.join(broadcast_if_small(cut_lineage(lines)), ["station", "variable"], "left")
         for m in ("regn", "era5"):
             if m not in methods:
                 continue
@@ -158,7 +158,7 @@ def fill_stage(level: DataFrame, steps: Sequence[FillStep], ctx: FillContext | N
             "station", "variable", "ts", "value", "_kmax"
         )
         coefs = smooth.fit(obs, ["station", "variable"], F.col("_kmax"))
-        j = j.join(coefs, ["station", "variable"], "left")
+        j = j.join(broadcast_if_small(cut_lineage(coefs)), ["station", "variable"], "left")
         is_m = (F.col("_method") == "time") & F.col("coefs").isNotNull()
         p = smooth.predict(F.col("ts"), F.col("_t0"), F.col("_t1"), F.col("_k"), F.col("coefs"))
         pred = F.when(is_m, p).otherwise(pred)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metqc.session import broadcast_if_small, cut_lineage
 
 N_CYCLE = 8  # periodic basis functions over the 24-hour day
 N_MIN = 10  # a series needs more than this many values to be fitted
@@ -72,7 +73,7 @@ def series_stats(obs: DataFrame, keys: Sequence[str], k: Column | int) -> DataFr
 
 def _moments(obs: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partial cross products per series and segment pair."""
-    j = obs.join(stats, list(keys))
+    j = obs.join(broadcast_if_small(cut_lineage(stats)), list(keys))
     seg, hseg, w = _local_basis(F.col("ts"), F.col("_t0"), F.col("_t1"), F.col("_k"))
     j = j.select(*keys, "_k", seg.alias("seg"), hseg.alias("hseg"), F.col("value").alias("y"), *[c.alias(f"w{i}") for i, c in enumerate(w)])
     aggs = [F.count("*").alias("n"), F.sum(F.col("y") * F.col("y")).alias("yy")]
