@@ -1,12 +1,13 @@
 """Near-duplicate documents by HyperMinHash sketches, banding and exact verification.
 
-A document is the set of its distinct five-word shingles. Its sketch has 128 registers. Each
+A document is the set of its distinct five-word shingles. Its sketch has 256 registers. Each
 covers one slice of the hash range and keeps the smallest shingle hash there in 16 bits: the
-number of leading zeros and the ten bits after the first one. Four registers make a band, held
-as one 64-bit integer, so band keys are the compressed registers themselves.
+number of leading zeros and the ten bits after the first one. For candidate search, neighbouring
+registers merge into one for both slices, and four of these make a band, held as one 64-bit integer.
+So band keys are compressed registers themselves.
 
 Documents with equal sets are one class; links are sought between classes only. In every band
-bucket all classes are first compared with one of them. What that leaves in
+bucket all classes are first compared with its most central one. What that leaves in
 separate components is then compared with the rest of the bucket in blocks of sketches. Both
 steps estimate the similarity from the registers, corrected for chance collisions, and confirm
 the survivors on the full shingle sets. Large groups so cost few comparisons and no link
@@ -26,8 +27,7 @@ from metqc.llm.components import connected_components
 from metqc.llm.storage import materialise
 from metqc.llm.text_bytes import mix, shingle_sets, text_slices
 
-REGISTERS = 128
-BAND_REGISTERS = 4
+REGISTERS = 256
 MANTISSA_BITS = 10
 BLOCK = 64
 SIMILARITY = 0.75
@@ -53,6 +53,12 @@ def registers_of(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_keys(registers: np.ndarray) -> np.ndarray:
+    """The bands of sketches: the first filled register of each neighbouring two, four to an integer."""
+    two = registers.reshape(*registers.shape[:-1], -1, 2)
+    return np.ascontiguousarray(np.where(two[..., 0] != 0, two[..., 0], two[..., 1])).view(np.int64)
+
+
 def _set_hash(shingles: np.ndarray) -> int | None:
     """A 64-bit hash of the set, or None for an empty one."""
     if not len(shingles):
@@ -63,28 +69,28 @@ def _set_hash(shingles: np.ndarray) -> int | None:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, hashes, bands = [], [], []
+        sizes, hashes, sketches = [], [], [np.zeros((0, REGISTERS), np.uint16)]
         for _, data, offsets in text_slices(batch.column("text")):
             for shingles in shingle_sets(data, offsets):
                 sizes.append(len(shingles))
                 hashes.append(_set_hash(shingles))
-                bands.append(registers_of(shingles).view(np.int64))
-        flat = np.concatenate(bands) if bands else np.zeros(0, np.int64)
-        ends = np.arange(len(sizes) + 1, dtype=np.int32) * (REGISTERS // BAND_REGISTERS)
+                sketches.append(registers_of(shingles)[None])
+        registers = np.concatenate(sketches)
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in (band_keys(registers), registers.view(np.int64))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("doc_key"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(flat))],
-            ["doc_id", "doc_key", "n_shingles", "set_hash", "bands"],
+            [batch.column("doc_id"), batch.column("doc_key"), pa.array(sizes, pa.int64()), pa.array(hashes, pa.int64()), *lists],
+            ["doc_id", "doc_key", "n_shingles", "set_hash", "bands", "registers"],
         )
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id, doc_key, n_shingles, set_hash, bands`` for each row; no words: 0, null and empty registers.
+    """``doc_id, doc_key, n_shingles, set_hash, bands, registers`` for each row; no words: 0, null and empty registers.
 
     ``doc_key`` stands for id and text together.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs = docs.withColumn("doc_key", F.xxhash64("doc_id", "text"))
-    return docs.mapInArrow(_sketch, "doc_id long, doc_key long, n_shingles long, set_hash long, bands array<long>")
+    return docs.mapInArrow(_sketch, "doc_id long, doc_key long, n_shingles long, set_hash long, bands array<long>, registers array<long>")
 
 
 def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,31 +98,35 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def block(column: pa.Array, row: int):
         cells = column.slice(row, 1).flatten()
-        node, size, label = (cells.field(c).to_numpy(zero_copy_only=False) for c in ("set_hash", "n_shingles", "component"))
-        bands = cells.field("bands").flatten().to_numpy(zero_copy_only=False)
-        bands = np.ascontiguousarray(bands).reshape(len(node), -1)
-        return node, size, label, bands, bands.view(np.uint16)
+        node, size, label, among_few = (cells.field(c).to_numpy(zero_copy_only=False) for c in ("set_hash", "n_shingles", "component", "few"))
+        registers = np.ascontiguousarray(cells.field("registers").flatten().to_numpy(zero_copy_only=False))
+        registers = registers.view(np.uint16).reshape(-1, REGISTERS)
+        return node, size, label, among_few, band_keys(registers), registers
 
     for batch in batches:
         band, once = batch.column("band").to_pylist(), batch.column("once").to_pylist()
         found = []
         for row in range(batch.num_rows):
-            node_a, size_a, label_a, bands_a, regs_a = block(batch.column("few"), row)
-            node_b, size_b, label_b, bands_b, regs_b = block(batch.column("all"), row)
+            node_a, size_a, label_a, _, bands_a, regs_a = block(batch.column("few"), row)
+            node_b, size_b, label_b, few_b, bands_b, regs_b = block(batch.column("all"), row)
             for i in range(len(node_a)):
                 small, large = np.minimum(size_a[i], size_b), np.maximum(size_a[i], size_b)
-                maybe = np.flatnonzero((label_b != label_a[i]) & (small >= SIMILARITY * large))
+                # Two of the few meet twice, once from each side.
+                maybe = np.flatnonzero((label_b != label_a[i]) & (~few_b | (node_b > node_a[i])) & (small >= SIMILARITY * large))
+                if once[row]:
+                    # A pair is compared in the first band that both share, not in every one.
+                    shared = (bands_b[maybe] == bands_a[i]) & (bands_a[i] != 0)
+                    maybe = maybe[shared.argmax(axis=1) == band[row]]
                 if not len(maybe):
                     continue
                 used = ((regs_b[maybe] | regs_a[i]) != 0).sum(axis=1)
                 equal = ((regs_b[maybe] == regs_a[i]) & (regs_a[i] != 0)).sum(axis=1)
                 estimate = (equal / used - _CHANCE) / (1 - _CHANCE)
-                spread = 4.5 * np.sqrt(SIMILARITY * (1 - SIMILARITY) / used)
+                # The registers sample the union without replacement, so they err less the more of it they hold.
+                union = (small + large)[maybe] / (1 + SIMILARITY)
+                unseen = np.maximum(1 - used / union, 0)
+                spread = 4.5 * np.sqrt(SIMILARITY * (1 - SIMILARITY) * unseen / used) + 2 / used
                 close = estimate >= SIMILARITY - spread
-                if once[row]:
-                    # A pair is compared in the first band that both share, not in every one.
-                    shared = (bands_b[maybe] == bands_a[i]) & (bands_a[i] != 0)
-                    close &= shared.argmax(axis=1) == band[row]
                 near = node_b[maybe[close]]
                 found.append(np.stack([np.full(len(near), node_a[i]), near]))
         pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
@@ -142,19 +152,19 @@ def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["set_hash", "text"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(few: DataFrame, members: DataFrame, texts: DataFrame, once: bool) -> DataFrame:
-    """Confirmed links between the classes in ``few`` and all ``members`` of their buckets.
+def _links(members: DataFrame, texts: DataFrame, once: bool) -> DataFrame:
+    """Confirmed links between the ``members`` marked as ``few`` and all others of their buckets.
 
     With ``once`` a pair is looked at in its first common bucket only.
     """
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
-        cell = F.struct("set_hash", "n_shingles", "component", "bands")
+        cell = F.struct("set_hash", "n_shingles", "component", "few", "registers")
         size = df.groupBy("bucket").agg(F.count("*").alias("n"))
         part = F.pmod(F.xxhash64("set_hash", F.lit(1)), F.ceil(F.col("n") / BLOCK))
         return df.join(size, "bucket").groupBy("bucket", "band", part.alias("part")).agg(F.collect_list(cell).alias(name)).drop("part")
 
-    pairs = blocks(few, "few").join(blocks(members, "all").drop("band"), "bucket").select("few", "all", "band", F.lit(once).alias("once"))
+    pairs = blocks(members.where("few"), "few").join(blocks(members, "all").drop("band"), "bucket").select("few", "all", "band", F.lit(once).alias("once"))
     pairs = materialise(pairs.mapInArrow(_likely_pairs, "a long, b long").distinct(), "pairs")
     side = [texts.select(F.col("set_hash").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
     return materialise(pairs.join(side[0], "a").join(side[1], "b").mapInArrow(_confirmed, "a long, b long"), "links")
@@ -164,18 +174,20 @@ def _grouped(docs: DataFrame) -> DataFrame:
     """``near_duplicates`` with ``doc_key`` and a key of the group."""
     sketches = materialise(sketch_documents(docs), "sketches")
     filled = sketches.where("set_hash is not null")
-    classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+    classes = filled.groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("registers").alias("registers"))
     classes = materialise(classes, "classes")
 
     keys = classes.select("set_hash", F.posexplode("bands").alias("band", "value")).where("value <> 0")
     # Buckets with the same members need one comparison only.
     digest = F.bit_xor(F.xxhash64("set_hash")).alias("digest")
-    # The leader differs from bucket to bucket, so a class meets many others of a large group.
-    leader = F.min(F.struct(F.xxhash64("set_hash", "band", "value"), "set_hash"))["set_hash"].alias("leader")
-    buckets = keys.groupBy("band", "value").agg(F.count("*").alias("size"), leader, digest)
-    buckets = buckets.where("size > 1").groupBy("size", "digest").agg(F.min(F.struct("band", "value", "leader")).alias("key"))
-    buckets = buckets.select("key.*", F.xxhash64("key.band", "key.value").alias("bucket"))
-    members = materialise(keys.join(buckets, ["band", "value"]).select("bucket", "band", "leader", "set_hash"), "members")
+    buckets = keys.groupBy("band", "value").agg(F.count("*").alias("size"), digest)
+    buckets = buckets.where("size > 1").groupBy("size", "digest").agg(F.min(F.struct("band", "value")).alias("key"))
+    buckets = buckets.select("key.*", "size", F.xxhash64("key.band", "key.value").alias("bucket"))
+    members = materialise(keys.join(buckets, ["band", "value"]).select("bucket", "band", "size", "set_hash"), "members")
+    # A text that others were copied from shares the most buckets with them and leads each of these.
+    central = members.groupBy("set_hash").agg(F.sum("size").alias("weight"))
+    leaders = members.join(central, "set_hash").groupBy("bucket").agg(F.max(F.struct("weight", "set_hash"))["set_hash"].alias("leader"))
+    members = materialise(members.drop("size").join(leaders, "bucket"), "led-members")
 
     wanted = members.select("set_hash").distinct().join(classes.select("set_hash", "doc_id"), "set_hash")
     wanted = wanted.withColumnRenamed("doc_id", "wanted_id")
@@ -183,22 +195,21 @@ def _grouped(docs: DataFrame) -> DataFrame:
     texts = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["wanted_id"])).select("set_hash", "text")
     texts = materialise(texts.mapInArrow(_own_text, "set_hash long, text string").dropDuplicates(["set_hash"]), "texts")
 
-    members = members.join(classes.drop("doc_id"), "set_hash")
-    alone = members.withColumn("component", F.col("set_hash"))
-    links = _links(alone.where("set_hash = leader"), alone, texts, once=False)
+    sketch = classes.select("set_hash", "n_shingles", "registers")
+    alone = members.join(sketch, "set_hash").withColumn("component", F.col("set_hash")).withColumn("few", F.expr("set_hash = leader"))
+    links = _links(alone, texts, once=False)
     groups = connected_components(links)
 
     labelled = members.join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_hash"))
     heads = labelled.where("set_hash = leader").select("bucket", F.col("component").alias("head"))
-    open_buckets = labelled.join(heads, "bucket").where("component <> head").drop("head")
-    open_buckets = materialise(open_buckets, "unlinked")
-    rest = labelled.join(open_buckets.select("bucket").distinct(), "bucket", "left_semi")
-    groups = connected_components(links.union(_links(open_buckets, rest, texts, once=True)))
+    labelled = materialise(labelled.join(heads, "bucket").withColumn("few", F.expr("component <> head")).drop("head"), "labelled")
+    unlinked = labelled.join(labelled.where("few").select("bucket").distinct(), "bucket", "left_semi").join(sketch, "set_hash")
+    groups = connected_components(links.union(_links(unlinked, texts, once=True)))
 
     named = filled.select("doc_id", "set_hash").join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left")
     named = named.groupBy(F.coalesce("component", "set_hash").alias("component")).agg(F.min("doc_id").alias("component_id"))
-    result = sketches.drop("bands").join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left")
+    result = sketches.drop("bands", "registers").join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left")
     result = result.withColumn("component", F.coalesce("component", "set_hash")).join(named, "component", "left")
     component = F.when(F.col("set_hash").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     group = F.coalesce("component", "doc_key").alias("group")
