@@ -217,6 +217,47 @@ def _codec(path_key: str, ranks: dict[bytes, int]) -> tuple:
     return _loaded[path_key]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], words: _Words) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for first in range(0, whole.num_rows, _ROWS_AT_ONCE):
+            batch = whole.slice(first, _ROWS_AT_ONCE)
+            rows = [words.text(text.as_py() or "") for text in batch.column("text")]
+            ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
+            ids = pa.array(np.frombuffer(b"".join(rows), "<i4"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, ids)], ["doc_id", "tokens"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokens: dict[int, bytes], chunk: int = 4096) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for first in range(0, whole.num_rows, _ROWS_AT_ONCE):
+            batch = whole.slice(first, _ROWS_AT_ONCE)
+            texts = []
+            for ids in batch.column("tokens"):
+                ids = np.asarray(ids.values) if ids.is_valid else np.zeros(0, np.int32)
+                texts.append("".join(decode_stream((ids[k : k + chunk] for k in range(0, len(ids), chunk)), tokens)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tokens"), pa.array(texts, pa.string())], ["doc_id", "tokens", "text"])
+
+
+def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [np.asarray(x.values, "<u4") for x in batch.column("tokens")]
+        columns = [
+            batch.column("doc_id"),
+            pa.array([len(x) for x in ids], pa.int64()),
+            pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids], pa.string()),
+            pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("text")], pa.string()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def _rank_path(rank_file: str | None) -> str:
+    return rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Token ids of every whole text: ``doc_id, tokens`` (array of int), one row per input row.
 
@@ -224,54 +265,41 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     read once and sent to the tasks. Null and empty texts have no tokens. Strings that look like
     special tokens are ordinary text. Other columns are ignored.
     """
-    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = _rank_path(rank_file)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _codec(path, ranks.value)[0]
-        for whole in batches:
-            for first in range(0, whole.num_rows, _ROWS_AT_ONCE):
-                batch = whole.slice(first, _ROWS_AT_ONCE)
-                rows = [words.text(text or "") for text in batch.column("text").to_pylist()]
-                ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
-                ids = pa.array(np.frombuffer(b"".join(rows), "<i4"))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, ids)], ["doc_id", "tokens"])
-
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(encode, "doc_id long, tokens array<int>")
+    return _texts(docs).mapInArrow(lambda batches: _encoded(batches, _codec(path, ranks.value)[0]), "doc_id long, tokens array<int>")
 
 
-def decode_documents(encoded: DataFrame, rank_file: str | None = None, chunk: int = 4096) -> DataFrame:
+def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Decode ``doc_id, tokens`` back to text: ``doc_id, tokens, text``; null tokens read as empty."""
-    path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = _rank_path(rank_file)
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(path))
+    return encoded.select("doc_id", "tokens").mapInArrow(lambda batches: _decoded(batches, _codec(path, ranks.value)[1]), "doc_id long, tokens array<int>, text string")
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _codec(path, ranks.value)[1]
-        for whole in batches:
-            for first in range(0, whole.num_rows, _ROWS_AT_ONCE):
-                batch = whole.slice(first, _ROWS_AT_ONCE)
-                texts = []
-                for ids in batch.column("tokens"):
-                    ids = np.asarray(ids.values) if ids.is_valid else np.zeros(0, np.int32)
-                    texts.append("".join(decode_stream((ids[k : k + chunk] for k in range(0, len(ids), chunk)), tokens)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tokens"), pa.array(texts, pa.string())], ["doc_id", "tokens", "text"])
 
-    return encoded.select("doc_id", "tokens").mapInArrow(decode, "doc_id long, tokens array<int>, text string")
+def encode_and_decode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """``doc_id, tokens, text``: both steps in one pass, so each task holds one transducer in one process."""
+    path = _rank_path(rank_file)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, tokens = _codec(path, ranks.value)
+        return _decoded(_encoded(batches, words), tokens)
 
+    return _texts(docs).mapInArrow(both, "doc_id long, tokens array<int>, text string")
 
-def token_digests(encoded: DataFrame) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of decoded documents.
+
+def token_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of documents that are encoded and decoded again.
 
     The first digest covers the ids as little-endian unsigned 32-bit integers, the second the
     decoded text in UTF-8.
     """
+    path = _rank_path(rank_file)
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [hashlib.sha256(np.asarray(x.values, "<u4").tobytes() if x.is_valid else b"").hexdigest() for x in batch.column("tokens")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_tokens"), pa.array(ids, pa.string()), batch.column("decoded_sha256")], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, tokens = _codec(path, ranks.value)
+        return _digested(_decoded(_encoded(batches, words), tokens))
 
-    size = F.when(F.col("tokens").isNull(), 0).otherwise(F.size("tokens")).cast("long")
-    rows = encoded.select("doc_id", "tokens", size.alias("n_tokens"), F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
-    return rows.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _texts(docs).mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

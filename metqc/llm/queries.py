@@ -75,8 +75,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and of the text they decode to."""
-    encoded = byte_bpe.encode_documents(Tables(spark, data_dir).documents)
-    return byte_bpe.token_digests(byte_bpe.decode_documents(encoded))
+    return byte_bpe.token_digests(Tables(spark, data_dir).documents)
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
