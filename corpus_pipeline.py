@@ -40,7 +40,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id, tokens, text``: token ids and the text they decode to."""
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs))
+    return byte_bpe.encode_and_decode(docs)
 
 
 STAGES = [
