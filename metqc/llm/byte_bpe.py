@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 150_000
-MAX_WORDS = 100_000
+MAX_STATES = 300_000
+MAX_WORDS = 200_000
 _ROWS_AT_ONCE = 256
 _NEVER = 1 << 60
 _NONE = -1
