@@ -4,7 +4,7 @@ Mail addresses, IP addresses, card numbers and phone numbers are protected entit
 statistics then tell how much a word next to an entity reveals of it: the pointwise mutual
 information of the two, as a share of the entity's own information content. It is 1 if the word
 occurs only in documents with the entity. Words above a threshold are generalised, those above
-a higher one removed.
+a higher one removed, wherever they stand in the corpus.
 
 Everything is built from DataFrame functions, so texts never leave the JVM.
 """
@@ -12,6 +12,8 @@ Everything is built from DataFrame functions, so texts never leave the JVM.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,20 +113,22 @@ def find_entities(docs: DataFrame) -> DataFrame:
 
 
 def _nearby_terms(found: DataFrame) -> DataFrame:
-    """``doc_key, entity, context, term, start, end`` for the words around each entity."""
-    each = F.concat(*(F.transform(kind, lambda m: F.struct(F.concat(F.lit(f"{kind}:"), m["value"]).alias("entity"), *(m[c].alias(c) for c in ("start", "end", "left", "right")))) for kind in PATTERNS))
+    """``doc_key, entity, context, term`` for the words around each entity."""
+    each = F.concat(*(F.transform(kind, lambda m: F.struct(F.concat(F.lit(f"{kind}:"), m["value"]).alias("entity"), *(m[c].alias(c) for c in ("left", "right")))) for kind in PATTERNS))
     rows = found.select("doc_key", F.explode(each).alias("m")).select("doc_key", "m.*")
     rows = rows.withColumn("before", F.expr(f"right(left, {CONTEXT_CHARACTERS})")).withColumn("after", F.substring("right", 1, CONTEXT_CHARACTERS))
     rows = rows.withColumn("context", F.xxhash64("before", "after"))
     # A word cut by the edge of the context is not a term.
     before = F.filter(find_all(F.col("before"), _TERM), lambda t: (t["start"] > 0) | (F.char_length("left") <= CONTEXT_CHARACTERS))
     after = F.filter(find_all(F.col("after"), _TERM), lambda t: (t["end"] < CONTEXT_CHARACTERS) | (F.char_length("right") <= CONTEXT_CHARACTERS))
+    terms = F.array_distinct(F.transform(F.concat(before, after), lambda t: F.lower(t["value"])))
+    return rows.select("doc_key", "entity", "context", F.explode(terms).alias("term"))
 
-    def placed(terms: Column, offset: Column) -> Column:
-        return F.transform(terms, lambda t: F.struct(F.lower(t["value"]).alias("term"), (t["start"] + offset).alias("start"), (t["end"] + offset).alias("end")))
 
-    terms = F.concat(placed(before, F.col("start") - F.char_length("before")), placed(after, F.col("end")))
-    return rows.select("doc_key", "entity", "context", F.explode(terms).alias("t")).select("doc_key", "entity", "context", "t.*")
+def _distinct_words(text: Column) -> Column:
+    """Hashes of the different words of a text; shuffles then carry numbers only."""
+    words = F.array_distinct(F.split(F.lower(text.cast("string")), r"[^\p{L}]+"))
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def disclosing_terms(docs: DataFrame, nearby: DataFrame) -> DataFrame:
@@ -138,9 +142,7 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame) -> DataFrame:
     pairs = pairs.where(F.col("contexts") >= MIN_CONTEXTS).select("entity", "term")
     both = nearby.select("entity", "term", "doc_key").distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
     entities = nearby.select("entity", "doc_key").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = F.array_distinct(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}]+"))
-    # Words are counted by their hash: the shuffle then carries two numbers for each word and task.
-    counted = docs.select(F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("word")).groupBy("word").agg(F.count("*").alias("n_term"))
+    counted = docs.select(F.explode(_distinct_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_term"))
     total = docs.agg(F.count("*").alias("n_docs"))
     scored = pairs.join(both, ["entity", "term"]).join(entities, "entity").withColumn("word", F.xxhash64("term")).join(counted, "word")
     n_docs = F.lit(total.first()[0]).cast("double")
@@ -149,21 +151,34 @@ def disclosing_terms(docs: DataFrame, nearby: DataFrame) -> DataFrame:
     return scored.select("entity", "term", F.when(information > 0, shared / information).otherwise(F.lit(0.0)).alias("disclosure"))
 
 
+def _marked_terms(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """``doc_key, terms``: every place of the words of ``telling`` in each text that has any."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    rows = rows.select(F.xxhash64("doc_id", "text").alias("doc_key"), "text")
+    hits = rows.select("doc_key", F.explode(_distinct_words(F.col("text"))).alias("word")).join(telling.withColumn("word", F.xxhash64("term")), "word")
+    hits = hits.groupBy("doc_key").agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("telling"))
+    places = F.transform(find_all(F.col("text"), _TERM), lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.try_element_at("telling", F.lower(t["value"])).alias("disclosure")))
+    return rows.join(hits, "doc_key").select("doc_key", F.filter(places, lambda t: t["disclosure"].isNotNull()).alias("terms")).dropDuplicates(["doc_key"])
+
+
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """Entities and disclosing words of every whole text.
 
     Returns ``doc_id, doc_key``, the arrays ``email, ip, card, phone`` and ``terms``, each with
-    ``start`` and ``end`` in code points, the latter also with ``disclosure``. Null texts are
-    empty and have no spans. Repeated rows get equal results; other columns are ignored.
+    ``start`` and ``end`` in code points, the latter also with ``disclosure``. A disclosing word
+    is marked at each place outside an entity, in any document. Null texts are empty and have no spans. Repeated rows get equal results; other columns are ignored.
     """
     found = materialise(find_entities(docs), "entities")
     nearby = materialise(_nearby_terms(found), "nearby-terms")
-    telling = disclosing_terms(docs, nearby).where(F.col("disclosure") >= GENERALISE_AT)
-    spans = nearby.join(telling, ["entity", "term"]).groupBy("doc_key", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-    spans = spans.groupBy("doc_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms"))
+    telling = disclosing_terms(docs, nearby).where(F.col("disclosure") >= GENERALISE_AT).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    marked = _marked_terms(docs, materialise(telling, "telling-terms"))
+
+    def is_free(term: Column) -> Column:
+        return reduce(and_, (~F.exists(kind, lambda m: (m["start"] < term["end"]) & (term["start"] < m["end"])) for kind in PATTERNS))
+
     plain = [F.transform(kind, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"))).alias(kind) for kind in PATTERNS]
     none = F.array().cast("array<struct<start:bigint,end:bigint,disclosure:double>>")
-    return found.join(spans, "doc_key", "left").select("doc_id", "doc_key", *plain, F.coalesce("terms", none).alias("terms"))
+    return found.join(marked, "doc_key", "left").select("doc_id", "doc_key", *plain, F.coalesce(F.filter("terms", is_free), none).alias("terms"))
 
 
 def sanitise_documents(docs: DataFrame) -> DataFrame:
