@@ -3,7 +3,8 @@
 Mail addresses, IP addresses, card numbers and phone numbers are protected entities. Corpus
 statistics then tell how much a word next to an entity reveals of it: the pointwise mutual
 information of the two, as a share of the entity's own information content. It is 1 if the word
-occurs only in documents with the entity. Words above a threshold are generalised, those above
+occurs only in documents with the entity. Single values rarely recur, so the same is asked for
+the classes they belong to: the kind, and the mail domain or the first digits. Words above a threshold are generalised, those above
 a higher one removed, wherever they stand in the corpus.
 
 Everything is built from DataFrame functions, so texts never leave the JVM.
@@ -112,9 +113,21 @@ def find_entities(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"), *found)
 
 
+def _with_classes(kind: str, value: Column) -> Column:
+    """An entity's kind, its mail domain or number prefix, and the entity itself."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    shared = {
+        "email": F.lower(F.substring_index(value, "@", -1)),
+        "ip": F.substring_index(value, ".", 2),
+        "card": F.substring(digits, 1, 6),
+        "phone": F.substring(digits, 1, 4),
+    }
+    return F.array(F.lit(kind), F.concat(F.lit(f"{kind}~"), shared[kind]), F.concat(F.lit(f"{kind}:"), value))
+
+
 def _nearby_terms(found: DataFrame) -> DataFrame:
-    """``doc_key, entity, context, term`` for the words around each entity."""
-    each = F.concat(*(F.transform(kind, lambda m: F.struct(F.concat(F.lit(f"{kind}:"), m["value"]).alias("entity"), *(m[c].alias(c) for c in ("left", "right")))) for kind in PATTERNS))
+    """``doc_key, entity, context, term`` for the words around each entity and its classes."""
+    each = F.concat(*(F.transform(kind, lambda m: F.struct(_with_classes(kind, m["value"]).alias("entities"), *(m[c].alias(c) for c in ("left", "right")))) for kind in PATTERNS))
     rows = found.select("doc_key", F.explode(each).alias("m")).select("doc_key", "m.*")
     rows = rows.withColumn("before", F.expr(f"right(left, {CONTEXT_CHARACTERS})")).withColumn("after", F.substring("right", 1, CONTEXT_CHARACTERS))
     rows = rows.withColumn("context", F.xxhash64("before", "after"))
@@ -122,7 +135,8 @@ def _nearby_terms(found: DataFrame) -> DataFrame:
     before = F.filter(find_all(F.col("before"), _TERM), lambda t: (t["start"] > 0) | (F.char_length("left") <= CONTEXT_CHARACTERS))
     after = F.filter(find_all(F.col("after"), _TERM), lambda t: (t["end"] < CONTEXT_CHARACTERS) | (F.char_length("right") <= CONTEXT_CHARACTERS))
     terms = F.array_distinct(F.transform(F.concat(before, after), lambda t: F.lower(t["value"])))
-    return rows.select("doc_key", "entity", "context", F.explode(terms).alias("term"))
+    rows = rows.select("doc_key", "entities", "context", F.explode(terms).alias("term"))
+    return rows.select("doc_key", F.explode("entities").alias("entity"), "context", "term")
 
 
 def _distinct_words(text: Column) -> Column:
@@ -132,7 +146,7 @@ def _distinct_words(text: Column) -> Column:
 
 
 def disclosing_terms(docs: DataFrame, nearby: DataFrame) -> DataFrame:
-    """``entity, term, disclosure`` of words that reveal an entity, over all documents.
+    """``entity, term, disclosure`` of words that reveal an entity or a class, over all documents.
 
     Only pairs seen in at least ``MIN_CONTEXTS`` different surroundings count, so that copies of
     one text are no evidence. A pair's disclosure is its mutual information divided by the
