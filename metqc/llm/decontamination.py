@@ -184,21 +184,27 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def remove_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` with every benchmark passage cut from its text; all columns and rows stay."""
-    cut_type = docs.schema["text"].dataType
+    """``docs`` with every benchmark passage cut from its text; all columns and rows stay.
 
-    @F.arrow_udf(cut_type)
-    def cut(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    All blocks of items are searched in the original text, so overlapping passages are cut whole.
+    """
+    shared = [docs.sparkSession.sparkContext.broadcast(block) for block in _blocks(items)]
+    built: list[_Items] = []
+
+    # Search and cut share one function, so a task needs one Python process.
+    @F.arrow_udf(docs.schema["text"].dataType)
+    def cut(texts: pa.Array) -> pa.Array:
+        if not built:
+            built.extend(_Items(block.value) for block in shared)
         out = texts.to_pylist()
-        for row, spans in enumerate(matches.to_pylist()):
+        for row, found in enumerate(zip(*(block.matches(texts) for block in built))):
+            spans = sorted((start, end) for matches in found for _, start, end, _ in matches)
             if spans:
                 data, keep, at = out[row].encode("utf-8"), [], 0
-                for start, end in sorted((s["start"], s["end"]) for s in spans):
+                for start, end in spans:
                     keep.append(data[at : max(at, start)])
                     at = max(at, end)
                 out[row] = b"".join([*keep, data[at:]]).decode("utf-8", "ignore")
         return pa.array(out, texts.type)
 
-    for block in _blocks(items):
-        docs = docs.withColumn("text", cut(F.col("text"), _matcher(docs, block, "text")))
-    return docs
+    return docs.withColumn("text", cut(F.col("text")))
