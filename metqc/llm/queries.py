@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metqc.llm import byte_bpe, decontamination, hilbert, near_duplicates, nearest_codes, privacy, quality, repeated_passages, similar_lines, warc
+from metqc.llm import byte_bpe, decontamination, hilbert, near_duplicates, nearest_codes, privacy, quality, repeated_passages, similar_lines, token_counts, warc
 from metqc.tables import Tables
 
 
@@ -85,3 +85,8 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     checksum = F.crc32(F.coalesce(text, F.lit("").cast("binary")))
     return placed.select("doc_id", size.alias("size"), checksum.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of each document, and whether a context of 2,048 tokens is too short for it."""
+    return token_counts.count_tokens(Tables(spark, data_dir).documents).withColumn("over_limit", F.col("n_tokens") > 2048)
