@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from metqc.functions.solar import is_daylight
 from metqc.jobs.levels import build_logger_level0
 from metqc.operators.fill import FillContext, apply_plan, fill_stage
-from metqc.operators.timeseries import HALF_HOUR, bin_start, grid_points
+from metqc.operators.review import picked_cells
+from metqc.operators.timeseries import bin_start
 from metqc.plans import level1 as l1
 from metqc.profile import QC_LABELS, FillStep, canonical_variables, fill_steps
 from metqc.session import broadcast_if_small, cut_lineage, work_path
@@ -252,23 +253,6 @@ def energy_balance_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def picked_cells(picks: DataFrame, methods: list[str]) -> DataFrame:
-    """Every half-hour covered by a pick, the latest pick winning where picks overlap."""
-    first = F.timestamp_seconds(F.ceil(F.unix_micros("ts_from") / (HALF_HOUR * 1_000_000)) * HALF_HOUR)
-    p = picks.filter(F.col("method").isin(methods)).withColumn("ts_from", first).filter("ts_from <= ts_to")
-    cells = grid_points(
-        p.select("pick_id", "station", "variable", "method", "reviewer", "picked_at", "ts_from", "ts_to"),
-        ["pick_id", "station", "variable", "method", "reviewer", "picked_at"],
-        "ts_from",
-        "ts_to",
-        HALF_HOUR,
-    )
-    best = cells.groupBy("station", "variable", "ts").agg(
-        F.max(F.struct("picked_at", "pick_id", "method", "reviewer")).alias("_p")
-    )
-    return best.select("station", "variable", "ts", *[F.col("_p")[c].alias(c) for c in ("pick_id", "method", "reviewer")])
-
-
 def refill_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewers' picks applied to level 1: 'missing' recodes, 'zero' sets 0; the reviewer becomes validator."""
     t = Tables(spark, data_dir)

@@ -77,9 +77,8 @@ def selected() -> Column:
     return F.col("_method").isNotNull() & ~F.coalesce(F.array_contains(F.col("_keep"), F.col("qc")), F.lit(False))
 
 
-def _line_fit(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Least-squares line of value on covariate per series, with more than 10 pairs and varying x."""
-    pairs = rows.filter(~selected() & F.col("value").isNotNull() & F.col("_x").isNotNull())
+def line_fit(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Least-squares line ``_a + _b * _x`` of ``value`` per series, with more than 10 pairs and varying ``_x``."""
     return (
         pairs.groupBy(*keys)
         .agg(
@@ -143,7 +142,8 @@ def fill_stage(level: DataFrame, steps: Sequence[FillStep], ctx: FillContext | N
             )
         cov = covs[0] if len(covs) == 1 else covs[0].unionByName(covs[1])
         j = j.join(cov, KEYS, "left")
-        lines = _line_fit(j.filter(F.col("_method").isin("regn", "era5") & F.col("_fit")), ["station", "variable"])
+        pairs = j.filter(F.col("_method").isin("regn", "era5") & F.col("_fit") & ~selected())
+        lines = line_fit(pairs.filter(F.col("value").isNotNull() & F.col("_x").isNotNull()), ["station", "variable"])
         j = j.join(broadcast_if_small(cut_lineage(lines)), ["station", "variable"], "left")
         for m in ("regn", "era5"):
             if m not in methods:

@@ -41,6 +41,12 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_from(lines: DataFrame, time: str) -> DataFrame:
+    """Headers, and the data lines whose record is from ``time`` or later."""
+    ts = F.try_to_timestamp(F.substring("line", 2, 19), F.lit(TIME_FORMAT))
+    return lines.filter((F.col("line_no") <= 4) | (ts >= F.to_timestamp(F.lit(time))))
+
+
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Data lines that fail the shape screen, with their file, position and text."""
     return (

@@ -5,7 +5,7 @@ from datetime import datetime
 from metqc.sinks.level_store import read_level, write_level
 from metqc.sources.flux import FLUX_COLUMNS, read_flux_summaries
 from metqc.sources.reanalysis import latest_hours
-from metqc.jobs.reports import picked_cells
+from metqc.operators.review import picked_cells
 from metqc.session import work_path
 from metqc.streaming import logger_stream as ls
 
