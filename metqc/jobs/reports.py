@@ -9,6 +9,7 @@ from metqc.functions.solar import is_daylight
 from metqc.jobs.levels import build_logger_level0
 from metqc.operators.fill import FillContext, apply_plan, fill_stage
 from metqc.operators.review import picked_cells
+from metqc.operators.smooth import holdout_scores
 from metqc.operators.timeseries import bin_start
 from metqc.plans import level1 as l1
 from metqc.profile import QC_LABELS, FillStep, canonical_variables, fill_steps
@@ -305,6 +306,20 @@ def fill_method_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("station", "variable", "method", "n_hidden", "n_filled", "rmse")
 
 
+def smoother_holdout(spark: SparkSession, data_dir: str, version: str = "current", store: str | None = None) -> DataFrame:
+    """Score the time smoother on hidden observations of every series.
+
+    The scores are kept at ``store`` under the label ``version``, beside those of other versions.
+    """
+    t = Tables(spark, data_dir)
+    coded = l1.coded_level(build_logger_level0(t), t.bounds).filter(F.col("qc") == 0)
+    scores = holdout_scores(coded, ["station", "variable"]).withColumn("version", F.lit(version))
+    out = store or work_path(spark, "smoother-scores")
+    scores.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("version").parquet(out)
+    kept = spark.read.schema(scores.schema).parquet(out)
+    return kept.filter(F.col("version") == version).drop("version")
+
+
 def level_store(spark: SparkSession, data_dir: str, batch_year: int = 2024) -> DataFrame:
     """Write level 0 by station and year, rewrite the ``batch_year`` partitions as a second batch, read back."""
     lvl = cut_lineage(build_logger_level0(Tables(spark, data_dir)))

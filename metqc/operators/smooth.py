@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,6 +165,28 @@ def fit(obs: DataFrame, keys: Sequence[str], k: Column | int = 20) -> DataFrame:
     return coefs.join(stats, list(keys))
 
 
+def holdout_scores(observed: DataFrame, keys: Sequence[str], k: int = 20, every: int = 10) -> DataFrame:
+    """Hide every ``every``-th value of each series in time order and predict it from the others.
+
+    Returns ``keys, n_fitted, n_hidden, rmse, rmse_mean, skill``; ``rmse_mean`` is the error of
+    the fitted values' mean, and ``skill`` the share of its square that the model removes. Series
+    with 10 fitted values or fewer, or without a hidden one, have no row.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("ts"))
+    marked = cut_lineage(observed.select(*keys, "ts", "value", (place % every == 0).alias("hidden")))
+    fitted = marked.filter(~F.col("hidden"))
+    means = fitted.groupBy(*keys).agg(F.count("*").alias("n_fitted"), F.avg("value").alias("_mean")).filter(F.col("n_fitted") > N_MIN)
+    tried = marked.filter("hidden").join(means, list(keys)).join(cut_lineage(fit(fitted, keys, k)), list(keys), "left")
+    curve = F.when(F.col("coefs").isNotNull(), predict(F.col("ts"), F.col("_t0"), F.col("_t1"), F.col("_k"), F.col("coefs")))
+    tried = tried.select(*keys, "n_fitted", "value", "_mean", F.coalesce(curve, "_mean").alias("_curve"))
+    scores = tried.groupBy(*keys, "n_fitted").agg(
+        F.count("*").alias("n_hidden"),
+        F.sqrt(F.avg(F.pow(F.col("_curve") - F.col("value"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col("_mean") - F.col("value"), 2))).alias("rmse_mean"),
+    )
+    return scores.withColumn("skill", F.when(F.col("rmse_mean") >= 1e-9, 1 - F.pow(F.col("rmse") / F.col("rmse_mean"), 2)))
+
+
 def predict(ts: Column, t0: Column, t1: Column, k: Column, coefs: Column) -> Column:
     """Model value at ``ts`` from the coefficient array (time span clamped to the fitted span)."""
     seg, hseg, w = _local_basis(ts, t0, t1, k)

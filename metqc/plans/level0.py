@@ -14,8 +14,9 @@ hot station shrink before they are shuffled. The wide step is one pivot per ``(s
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from metqc.functions.names import (
@@ -25,9 +26,9 @@ from metqc.functions.names import (
     strip_first_avg_py,
 )
 from metqc.operators.timeseries import HALF_HOUR, dedupe, grid_points, resample_mean
-from metqc.profile import LOGGER_TABLE_ORDER
+from metqc.profile import LOGGER_TABLE_ORDER, bounds_rules
 from metqc.session import cut_lineage
-from metqc.sources.logger import data_records, explode_values, with_record_number
+from metqc.sources.logger import data_lines, explode_values, split_fields, with_record_number
 
 LEVEL_KEYS = ["station", "variable", "ts"]
 # Time column of wide tables; variable names such as TS would clash with "ts" (names are case-insensitive).
@@ -44,8 +45,9 @@ _MARK = "__first_table__"
 
 def deduped_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid records, one per station, logger table and timestamp, and the header layouts."""
-    rec, layouts = data_records(lines)
-    return dedupe(rec, ["station", "logger_table", "ts"]), layouts
+    # Lines are split only after the repeated ones are gone.
+    rec, layouts = data_lines(lines)
+    return split_fields(dedupe(rec, ["station", "logger_table", "ts"])), layouts
 
 
 def deduped_values(lines: DataFrame) -> DataFrame:
@@ -103,8 +105,8 @@ def joined_tables(means: DataFrame, names: list[str], order: list[str] = LOGGER_
     )
 
 
-def derive_logger_variables(wide: DataFrame, names: list[str], canonical: list[str]) -> DataFrame:
-    """Net radiation, calibration mask, unit conversions, wind unpacking, replicate means."""
+def sensor_columns(names: list[str]) -> dict[str, Column]:
+    """Each sensor of a wide table by name: net radiation, calibration mask, unit conversions, wind unpacking."""
     cols: dict[str, Column] = {n: F.col(f"`{n}`") for n in names}
 
     def get(n: str) -> Column:
@@ -124,13 +126,24 @@ def derive_logger_variables(wide: DataFrame, names: list[str], canonical: list[s
         cols["WTD_4_1_1"] = cols["WTD_4_1_1"] * 0.01 - 0.6
     cols["WS_6_1_1"] = get(WIND_VECTOR[0])
     cols["WD_6_1_1"] = get(WIND_VECTOR[1])
+    return cols
+
+
+def average_replicates(cols: dict[str, Column]) -> dict[str, Column]:
+    """The sensors with the mean of each quantity's replicates under its bare symbol."""
+    cols = dict(cols)
     for sym in REPLICATE_SYMBOLS:
         members = replicate_members(sym, [n for n in cols if n != sym])
         cols[sym] = mean_of_present([cols[m] for m in members])
+    return cols
+
+
+def derive_logger_variables(wide: DataFrame, names: list[str], canonical: list[str]) -> DataFrame:
+    """The canonical variables of a wide table, with replicates averaged."""
+    cols = average_replicates(sensor_columns(names))
     mark = F.col(_MARK)
-    return wide.select(
-        "station", WIDE_TS, *[F.when(mark.isNotNull(), get(v)).alias(v) for v in canonical], mark.alias(_MARK)
-    )
+    values = [F.when(mark.isNotNull(), cols.get(v, null_double())).alias(v) for v in canonical]
+    return wide.select("station", WIDE_TS, *values, mark.alias(_MARK))
 
 
 def mean_of_present(values: list[Column]) -> Column:
@@ -161,12 +174,12 @@ def to_level(wide: DataFrame, variables: list[str]) -> DataFrame:
 
 def logger_level0(lines: DataFrame, canonical: list[str]) -> DataFrame:
     """Half-hourly level 0 of every station from raw logger lines."""
-    rec, layouts = data_records(lines)
+    rec, layouts = deduped_records(lines)
     raw = sorted(
         r.n for r in layouts.select(F.explode("names").alias("n")).distinct().collect() if r.n not in ("TIMESTAMP", "RECORD")
     )
     std = sorted({strip_first_avg_py(n) for n in raw})
-    values = explode_values(with_record_number(dedupe(rec, ["station", "logger_table", "ts"]), layouts))
+    values = explode_values(with_record_number(rec, layouts))
     means = resample_mean(values, ["station", "logger_table", "variable"])
     # The means feed both the pivot and the first-table marker, and the wide rows feed both the
     # grid bounds and the grid join: materialise each once instead of recomputing the scan.
@@ -177,6 +190,47 @@ def logger_level0(lines: DataFrame, canonical: list[str]) -> DataFrame:
     return to_level(padded, canonical)
 
 
+def sensor_limits(names: Iterable[str], rules: Iterable[Row]) -> dict[str, tuple[float, float]]:
+    """``(lo, hi)`` of each sensor: those of its own name, else those of its bare symbol."""
+    known = {r.variable: (r.lo, r.hi) for r in rules}
+    found = {n: known.get(n) or known.get(re.sub(r"(_[0-9]+){3}$", "", n)) for n in names}
+    return {n: limits for n, limits in found.items() if limits}
+
+
+def validated_level0(lines: DataFrame, sonic: DataFrame, bounds: DataFrame, canonical: list[str], sonic_until: str) -> DataFrame:
+    """Stricter level 0: single sensors are checked before their replicates are averaged.
+
+    Only half-hours with records in every logger table count. Until ``sonic_until`` the wind of
+    the mast is replaced by ``sonic`` (``station, ts, wind_speed, wind_dir``). Sensor values
+    outside the report limits become null, and the means of what is left are not checked again.
+    Precipitation is the mean minute times 30.
+    """
+    rec, layouts = deduped_records(lines)
+    raw = layouts.select(F.explode("names").alias("n")).distinct().collect()
+    names = sorted({strip_first_avg_py(r.n) for r in raw if r.n not in ("TIMESTAMP", "RECORD")})
+    means = resample_mean(explode_values(with_record_number(rec, layouts)), ["station", "logger_table", "variable"])
+    means = cut_lineage(means.withColumn("variable", strip_first_avg(F.col("variable"))))
+    tables = F.count_distinct(F.when(F.col("logger_table").isin(LOGGER_TABLE_ORDER), F.col("logger_table")))
+    complete = means.groupBy("station", F.col("ts").alias(WIDE_TS)).agg(tables.alias("n")).filter(F.col("n") == len(LOGGER_TABLE_ORDER))
+    wide = joined_tables(means, names).join(complete.drop("n"), ["station", WIDE_TS], "left_semi")
+    wide = wide.join(sonic.withColumnRenamed("ts", WIDE_TS), ["station", WIDE_TS], "left")
+
+    cols = sensor_columns(names)
+    cols["P_12_1_1"] = (F.col("P_12_1_1_Tot") if "P_12_1_1_Tot" in names else cols.get("P_12_1_1", null_double())) * 30
+    early = F.col(WIDE_TS) < F.to_timestamp(F.lit(sonic_until))
+    for sensor, backup in (("WS_6_1_1", "wind_speed"), ("WD_6_1_1", "wind_dir")):
+        cols[sensor] = F.when(early, F.col(backup)).otherwise(cols[sensor])
+    # Sensors, checks and means each refer to columns of the step before, which keeps the expressions short.
+    sensors = wide.select("station", WIDE_TS, *[c.alias(n) for n, c in cols.items()])
+    limits = sensor_limits(cols, bounds_rules(bounds, "report").collect())
+    cols = {n: F.col(f"`{n}`") for n in cols}
+    inside = {n: F.when(c.between(*limits[n]), c) if n in limits else c for n, c in cols.items()}
+    sensors = cut_lineage(sensors.select("station", WIDE_TS, *[c.alias(n) for n, c in inside.items()]))
+    cols = average_replicates(cols)
+    checked = cut_lineage(sensors.select("station", WIDE_TS, *[cols.get(v, null_double()).alias(v) for v in canonical]))
+    return to_level(pad_station_grid(checked), canonical)
+
+
 def archive_level0(archive_lines: DataFrame, archive_columns: DataFrame, canonical: list[str]) -> DataFrame:
     """Half-hourly level 0 of every station from yearly archive files, units converted."""
     from metqc.sources.archive import archive_wide

@@ -50,13 +50,26 @@ def write_text_file(uri_dir: str, name: str, lines: list[str], line_sep: str, ov
     return True, hashlib.md5(data).hexdigest(), len(data)
 
 
+def existing_names(uri_dir: str) -> set[str]:
+    """Names of the files in a folder, which may not exist."""
+    from pyarrow import fs
+
+    filesystem, base = filesystem_of(uri_dir)
+    return {f.base_name for f in filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))}
+
+
 def group_writer(uri_dir: str, name_col: str, order_col: str, text_col: str, line_sep: str, overwrite: bool):
-    """An ``applyInPandas`` function writing one file per group; yields ``file_name, written, md5, n_bytes``."""
+    """An ``applyInPandas`` function writing one file per group; yields ``file_name, written, md5, n_bytes``.
+
+    Unless ``overwrite`` is set, files that exist now are kept. What to keep is settled before
+    the job starts, so a task that is tried again still writes its file and says so.
+    """
+    kept = set() if overwrite else existing_names(uri_dir)
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_col, na_position="first", kind="stable")
         name = pdf[name_col].iloc[0]
-        written, md5, size = write_text_file(uri_dir, name, pdf[text_col].tolist(), line_sep, overwrite)
+        written, md5, size = write_text_file(uri_dir, name, pdf[text_col].tolist(), line_sep, name not in kept)
         return pd.DataFrame({"file_name": [name], "written": [written], "md5": [md5], "n_bytes": [size]})
 
     return write

@@ -24,12 +24,14 @@ RESERVED = ("TIMESTAMP", "RECORD")
 
 def strip_cr(c: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.when(F.endswith(c, F.lit("\r")), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def unquote_fields(c: Column) -> Column:
     """Split a comma-separated header or data line and drop the quotes around each field."""
-    return F.transform(F.split(c, ","), lambda x: F.regexp_replace(x, r'^"(.*)"$', "$1"))
+    quote = F.lit('"')
+    quoted = lambda x: (F.length(x) > 1) & F.startswith(x, quote) & F.endswith(x, quote)
+    return F.transform(F.split(c, ","), lambda x: F.when(quoted(x), F.substring(x, F.lit(2), F.length(x) - 2)).otherwise(x))
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
@@ -127,13 +129,12 @@ def parse_value(field: Column) -> Column:
     return F.when(field.isin("NAN", "") | F.isnan(num), None).otherwise(num)
 
 
-def data_records(lines: DataFrame, max_layout_rows: int = 100_000) -> tuple[DataFrame, DataFrame]:
-    """Valid data lines, one row each, with their raw fields and the layout that names them.
+def data_lines(lines: DataFrame, max_layout_rows: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """Valid data lines as ``text``, one row each, and the layouts that name their fields.
 
-    Returns ``(records, layouts)``. A record is valid when its first field is a quoted real
-    calendar time and it has as many fields as its file's names line. Records carry
-    ``station, logger_table, file_name, line_no, ts, record, layout_id, fields`` (+ ``line_id``
-    when present); ``fields`` excludes nothing, positions match ``layouts.names``.
+    A line is valid when its first field is a quoted real calendar time and it has as many
+    fields as its file's names line. Rows carry ``station, logger_table, file_name, line_no, ts,
+    layout_id, text`` (+ ``line_id`` when present).
     """
     files, layouts = file_layouts(lines)
     layouts = broadcast_if_small(layouts, max_layout_rows)
@@ -142,19 +143,30 @@ def data_records(lines: DataFrame, max_layout_rows: int = 100_000) -> tuple[Data
         lines.filter(F.col("line_no") >= 5)
         .withColumn("text", strip_cr(F.col("line")))
         .filter(F.col("text").rlike(DATA_LINE_SHAPE))
-        .withColumn("ts", F.try_to_timestamp(F.substring("text", 2, 19), F.lit(TIME_FORMAT)))
+        .withColumn("ts", F.substring("text", 2, 19).try_cast("timestamp"))
         .filter(F.col("ts").isNotNull())
     )
     keep = [c for c in ("line_id",) if c in lines.columns]
+    commas = F.length("text") - F.length(F.replace("text", F.lit(",")))
     rec = (
         data.join(broadcast_if_small(n_by_file), "file_name")
-        .withColumn("fields", unquote_fields(F.col("text")))
-        .filter(F.size("fields") == F.col("n_names"))
-        .select("station", "logger_table", "file_name", "line_no", "ts", "layout_id", "fields", *keep)
+        .filter(commas + 1 == F.col("n_names"))
+        .select("station", "logger_table", "file_name", "line_no", "ts", "layout_id", "text", *keep)
     )
     return rec, layouts
 
 
+def split_fields(records: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``fields``, whose positions match ``layouts.names``."""
+    return records.withColumn("fields", unquote_fields(F.col("text"))).drop("text")
+
+
+def data_records(lines: DataFrame, max_layout_rows: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """``data_lines`` with each line split into ``fields``."""
+    rec, layouts = data_lines(lines, max_layout_rows)
+    return split_fields(rec), layouts
+
+
 def with_record_number(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """Attach ``record`` (the RECORD field as a long, null if the layout lacks it) and ``names``."""
     return records.join(layouts.select("layout_id", "names"), "layout_id").withColumn(

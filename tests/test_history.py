@@ -1,12 +1,16 @@
 """Reviews, change lists and level 1 kept current. Readings and picks are made up for the test."""
 
+import math
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from metqc.jobs.history import level0_reference, level_changes, logger_level1
 from metqc.operators.review import apply_picks, idle_picks
+from metqc.operators.smooth import holdout_scores
+from metqc.plans.level0 import validated_level0
 from metqc.profile import FillStep
 from metqc.session import work_path
 from metqc.streaming import logger_stream as ls
@@ -114,3 +118,46 @@ def test_streamed_level1_pads_the_year_before(spark, sf001, tmp_path):
     assert sorted(map(tuple, streamed.select(keys).collect())) == sorted(map(tuple, batch.select(keys).collect()))
     written = {str(p.parent).split("/level1/")[1] for p in Path(store.removeprefix("file:")).rglob("level1/**/*.parquet")}
     assert written == {"version=1/station=gap/year=2023", "version=1/station=whole/year=2023"} | {f"version=2/station={p}" for p in ("gap/year=2023", "gap/year=2024", "whole/year=2024")}
+
+
+def test_sensors_are_checked_before_they_are_averaged(spark):
+    noon = datetime(2023, 12, 31, 12)
+    tables = {
+        "L01_F01": ("WS_6_1_1_WVc(1),SW_IN_5_1_1_Avg,SW_IN_5_1_2_Avg", ["3,100,2000", "4,100,300", "5,100,300"]),
+        "L02_F01": ("TA_4_1_1_Avg", ["1", "1", "1"]),
+        "L03_F02": ("P_12_1_1_Tot", ["0.1", "0.1", "9"]),
+        "L04_F01": ("TS_4_1_1_Avg,TS_4_2_1_Avg", ["6,8", "4,8", "-20,8"]),
+    }
+    rows = []
+    for table, (names, values) in tables.items():
+        # The second half-hour lacks a record of the last table, so it is padding.
+        times = [noon, noon + timedelta(minutes=30), noon + timedelta(hours=12)]
+        texts = ['"TOA5"', f'"TIMESTAMP","RECORD",{names}', '""', '""']
+        texts += [f'"{t:%Y-%m-%d %H:%M:%S}",1,{v}' for k, (t, v) in enumerate(zip(times, values)) if (table, k) != ("L04_F01", 1)]
+        rows += [("S", table, f"S_{table}_20240102_000000.dat", k + 1, text) for k, text in enumerate(texts)]
+        rows += [("lacks tables", table, f"lacks tables_{table}_20240102_000000.dat", k + 1, text) for k, text in enumerate(texts) if table == "L01_F01"]
+    lines = spark.createDataFrame(rows, "station string, logger_table string, file_name string, line_no int, line string")
+    sonic = spark.createDataFrame([("S", noon, 9.0, 180.0)], "station string, ts timestamp, wind_speed double, wind_dir double")
+    limits = [("TS", -10.0, 40.0), ("TS_4_1_1", 0.0, 5.0), ("SW_IN", 0.0, 1000.0), ("P_12_1_1", 0.0, 50.0), ("WS_6_1_1", 0.0, 20.0)]
+    bounds = spark.createDataFrame([("report", n, n, lo, hi) for n, lo, hi in limits], "rule_set string, variable string, symbol string, lo double, hi double")
+    canonical = ["TS", "SW_IN", "P_12_1_1", "WS_6_1_1", "WD_6_1_1", "TA_4_1_1"]
+    got = validated_level0(lines, sonic, bounds, canonical, "2024-01-01 00:00:00").collect()
+    cells = {(r.variable, r.ts): r.value for r in got}
+    assert len(got) == len(canonical) * 25 and {r.station for r in got} == {"S"}
+    # TS_4_1_1 has its own limits, TS_4_2_1 those of its symbol; SW_IN loses one of two sensors.
+    assert [cells[v, noon] for v in canonical] == [8.0, 100.0, 3.0, 9.0, 180.0, 1.0]
+    assert [cells[v, noon + timedelta(minutes=30)] for v in canonical] == [None] * 6
+    assert [cells[v, noon + timedelta(hours=12)] for v in canonical] == [8.0, 200.0, None, 5.0, None, 1.0]
+
+
+def test_smoother_is_scored_on_hidden_values(spark):
+    rows = [("wave", at(k), 10 + 5 * math.sin(2 * math.pi * k / 48)) for k in range(480)]
+    rows += [("flat", at(k), 3.0) for k in range(30)] + [("short", at(k), 1.0) for k in range(11)]
+    scores = {r.s: r for r in holdout_scores(spark.createDataFrame(rows, "s string, ts timestamp, value double"), ["s"]).collect()}
+    assert set(scores) == {"wave", "flat"}
+    wave, flat = scores["wave"], scores["flat"]
+    assert (wave.n_fitted, wave.n_hidden) == (432, 48) and wave.skill > 0.99
+    hidden = [v for k, (s, _, v) in enumerate(rows[:480], 1) if k % 10 == 0]
+    fitted = [v for k, (s, _, v) in enumerate(rows[:480], 1) if k % 10]
+    assert wave.rmse_mean == pytest.approx(np.sqrt(np.mean((np.array(hidden) - np.mean(fitted)) ** 2)))
+    assert (flat.n_fitted, flat.n_hidden, flat.skill) == (27, 3, None) and flat.rmse < 1e-3
