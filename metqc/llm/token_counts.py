@@ -22,7 +22,7 @@ from metqc.llm.storage import materialise
 from metqc.llm.text_bytes import text_slices
 
 MAX_COMMON_WORDS = 1_000_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _WORDS_AT_ONCE = 4096
 
 
@@ -39,8 +39,8 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for _, data, offsets in text_slices(batch.column("text"), _SLICE_BYTES):
             starts, stops, _ = split_words(data, offsets)
-            codes, at, n = np.unique(word_codes(data, starts, stops), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([_strings(data, starts[at], stops[at]), pa.array(codes.view(np.int64)), pa.array(n)], ["word", "code", "n"])
+            _, at, n = np.unique(word_codes(data, starts, stops), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([_strings(data, starts[at], stops[at]), pa.array(n)], ["word", "n"])
 
 
 def _encoder(path: str) -> Tokenizer:
@@ -64,10 +64,18 @@ def _counted(path: str):
 
 
 def count_words(docs: DataFrame, path: str) -> DataFrame:
-    """``word, code, n, tokens`` for each distinct word: a hash, its frequency and its number of tokens."""
-    words = docs.select(F.col("text").cast("string")).mapInArrow(_distinct_words, "word string, code long, n long")
-    words = words.groupBy("word", "code").agg(F.sum("n").alias("n"))
-    return materialise(words.mapInArrow(_counted(path), "word string, code long, n long, tokens int"), "word-tokens")
+    """``word, n, tokens`` for each distinct word: its frequency and its number of tokens."""
+    words = docs.select(F.col("text").cast("string")).mapInArrow(_distinct_words, "word string, n long")
+    words = words.groupBy("word").agg(F.sum("n").alias("n"))
+    return materialise(words.mapInArrow(_counted(path), "word string, n long, tokens int"), "word-tokens")
+
+
+def _lookup(words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of ``word`` and their ``tokens``; a last entry stands for hashes beyond all others."""
+    column = words["word"].combine_chunks()
+    codes = [word_codes(data, offsets[:-1], offsets[1:]) for _, data, offsets in text_slices(column)]
+    codes, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *codes]).view(np.int64), return_index=True)
+    return np.append(codes, np.iinfo(np.int64).max), np.append(words["tokens"].to_numpy()[at], 0)
 
 
 def _summed(common):
@@ -76,7 +84,7 @@ def _summed(common):
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, tokens = common.value
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column("text"), _SLICE_BYTES):
+            for row, data, offsets in text_slices(batch.column("text")):
                 starts, stops, first = split_words(data, offsets)
                 code = word_codes(data, starts, stops).view(np.int64)
                 at = np.searchsorted(codes, code)
@@ -116,14 +124,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, max_common_
         raise ValueError(f"{path} does not encode words independently of white space")
     words = count_words(docs, path)
     total = words.agg(F.sum("n")).first()[0] or 0
-    common = words.where(F.col("n") * max_common_words >= total).select("code", "tokens").toPandas()
-    common = common.drop_duplicates("code").sort_values("code")
-    # The last entry stands for codes beyond all others.
-    table = np.append(common["code"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(common["tokens"].to_numpy(np.int64), 0)
-    table = docs.sparkSession.sparkContext.broadcast(table)
+    common = words.where(F.col("n") * max_common_words >= total).select("word", "tokens")
+    table = docs.sparkSession.sparkContext.broadcast(_lookup(common.toArrow()))
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sums = materialise(texts.mapInArrow(_summed(table), "row long, doc_id long, n_bytes long, word string, n long"), "word-sums")
-    rare = sums.where("word is not null").join(words.select("word", "tokens"), "word").select("row", "doc_id", "n_bytes", (F.col("n") * F.col("tokens")).alias("n"))
+    rare = sums.where("word is not null").join(words.drop("n"), "word").select("row", "doc_id", "n_bytes", (F.col("n") * F.col("tokens")).alias("n"))
     rows = sums.where("word is null").select("row", "doc_id", "n_bytes", "n").union(rare)
     return rows.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens")).drop("row")
