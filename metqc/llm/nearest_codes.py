@@ -5,6 +5,9 @@ A binary code of 64 bits is cut into four segments of 16. If two codes differ in
 growing r, all segment values at exactly r bits from the query's, and a query is finished once
 its k-th verified distance is below that bound. Equal codes are one index entry with its
 smallest ids, which keeps large groups of equal vectors small without losing a result.
+
+A segment has 65,536 possible values, however many codes there are. So the values that occur are
+kept as one small table, and a query is only looked up at neighbouring values that some code has.
 """
 
 from __future__ import annotations
@@ -49,6 +52,31 @@ def _segments(code: str) -> list[str]:
     return [f"cast(shiftrightunsigned({code}, {_SEGMENT_BITS * s}) & {(1 << _SEGMENT_BITS) - 1} as int)" for s in range(SEGMENTS)]
 
 
+def _occurring(entries: DataFrame) -> np.ndarray:
+    """Whether a segment has a value in any code: 4 times 65,536 cells for an index of any size."""
+    table = np.zeros((SEGMENTS, 1 << _SEGMENT_BITS), bool)
+    for row in entries.select("segment", "value").distinct().toLocalIterator():
+        table[row.segment, row.value] = True
+    return table
+
+
+def _neighbours(occurring: np.ndarray, radius: int):
+    flips = np.arange(1 << _SEGMENT_BITS)
+    flips = flips[np.bitwise_count(flips) == radius]
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            segment, own = (batch.column(c).to_numpy() for c in ("segment", "own"))
+            for first in range(0, len(own), 64):
+                block = slice(first, first + 64)
+                value = own[block, None] ^ flips
+                row, at = np.nonzero(occurring[segment[block, None], value])
+                columns = [segment[block][row], own[block][row], value[row, at].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["segment", "own", "value"])
+
+    return neighbours
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest other ids of each query: ``query_id, rank, neighbour_id, distance``.
 
@@ -62,6 +90,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     index = materialise(index.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")), "code-index")
     entries = index.select("code", "ids", F.posexplode(F.array(*map(F.expr, _segments("code")))).alias("segment", "value"))
     entries = materialise(entries, "code-segments")
+    occurring = _occurring(entries)
     n_codes = index.count()
 
     wanted = materialise(queries.select("code").distinct(), "query-codes")
@@ -69,12 +98,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     best = spark.createDataFrame([], "query long, code long, ids array<bigint>, distance int")
     results = []
     for radius in range(_SEGMENT_BITS + 1):
-        # The masks that flip `radius` bits of a segment are a constant of the plan.
-        probes = open_codes.select(F.col("code").alias("query"), F.posexplode(F.array(*map(F.expr, _segments("code")))).alias("segment", "own"))
-        masks = f"filter(sequence(0, {(1 << _SEGMENT_BITS) - 1}), m -> bit_count(m) = {radius})"
-        probes = probes.withColumn("mask", F.explode(F.expr(masks)))
-        probes = probes.select("query", "segment", F.expr("own ^ mask").alias("value"))
-        found = probes.join(entries, ["segment", "value"])
+        own = open_codes.select(F.col("code").alias("query"), F.posexplode(F.array(*map(F.expr, _segments("code")))).alias("segment", "own"))
+        near = own.select("segment", "own").distinct().mapInArrow(_neighbours(occurring, radius), "segment int, own int, value int")
+        # Both joins can return far more than their inputs suggest, so neither side is broadcast.
+        probes = own.join(near.hint("merge"), ["segment", "own"]).select("query", "segment", "value")
+        found = probes.join(entries.hint("merge"), ["segment", "value"])
         differs = [F.bit_count(F.expr(x)) for x in _segments("(query ^ code)")]
         # A code counts at the first segment that is nearest, so it is found exactly once.
         nearest = F.least(*differs)
