@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,7 +127,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
             ends = np.arange(len(x) + 1, dtype=np.int32) * N_STATISTICS
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(x.ravel()))], ["doc_id", "x"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    # Only labelled texts are measured; the bound on labels makes them small enough to send to all tasks.
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(labels.select("doc_id")), "doc_id")
     measured = docs.mapInArrow(measure, "doc_id long, x array<double>").dropDuplicates(["doc_id"])
     rows = measured.join(labels, "doc_id").orderBy("doc_id").select("x", "quality").toPandas()
     x = np.array(rows["x"].tolist()).reshape(len(rows), N_STATISTICS)
@@ -138,8 +138,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
 def quality_score(model: QualityModel, text: str = "text") -> Column:
     """Probability that a text is of good quality, from 0 to 1; null and empty texts have a score too."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(text_statistics(pa.array(texts, pa.string(), from_pandas=True))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_statistics(texts)))
 
     return score(F.col(text).cast("string"))
