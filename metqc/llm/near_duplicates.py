@@ -8,9 +8,9 @@ So band keys are compressed registers themselves.
 
 Documents with equal sets are one class; links are sought between classes only. In every band
 bucket all classes are first compared with its most central one. What that leaves in
-separate components is then compared with the rest of the bucket in blocks of sketches. Both
-steps estimate the similarity from the registers, corrected for chance collisions, and confirm
-the survivors on the full shingle sets. Large groups so cost few comparisons and no link
+separate components is then compared with the rest of the bucket in blocks of sketches and
+shingle sets. Both steps estimate the similarity from the registers, corrected for chance
+collisions, and confirm the survivors on the full shingle sets. Large groups so cost few comparisons and no link
 between components is skipped.
 """
 
@@ -30,6 +30,7 @@ from metqc.llm.text_bytes import mix, shingle_sets, text_slices
 REGISTERS = 256
 MANTISSA_BITS = 10
 BLOCK = 64
+BLOCK_SHINGLES = 1 << 17
 SIMILARITY = 0.75
 
 _INDEX_BITS = REGISTERS.bit_length() - 1
@@ -93,55 +94,105 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(_sketch, "doc_id long, doc_key long, n_shingles long, set_hash long, bands array<long>, registers array<long>")
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from two blocks of sketches whose estimated similarity may reach the threshold."""
+class _Block:
+    """One block of sketched documents as arrays; ``sets`` holds their shingles where the block has them."""
 
-    def block(column: pa.Array, row: int):
+    def __init__(self, column: pa.Array, row: int):
         cells = column.slice(row, 1).flatten()
-        node, size, label, among_few = (cells.field(c).to_numpy(zero_copy_only=False) for c in ("set_hash", "n_shingles", "component", "few"))
+        self.node, self.size, self.label, self.few = (cells.field(c).to_numpy(zero_copy_only=False) for c in ("set_hash", "n_shingles", "component", "few"))
         registers = np.ascontiguousarray(cells.field("registers").flatten().to_numpy(zero_copy_only=False))
-        registers = registers.view(np.uint16).reshape(-1, REGISTERS)
-        return node, size, label, among_few, band_keys(registers), registers
+        self.registers = registers.view(np.uint16).reshape(-1, REGISTERS)
+        self.bands = band_keys(self.registers)
+        shingles = cells.field("shingles")
+        self.ends = np.concatenate(([0], np.cumsum(shingles.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
+        self.shingles = shingles.flatten().to_numpy(zero_copy_only=False)
+
+    def shingle_set(self, place: int) -> np.ndarray:
+        return self.shingles[self.ends[place] : self.ends[place + 1]]
+
+
+def _likely(few: _Block, every: _Block, band: int | None) -> Iterator[tuple[int, np.ndarray]]:
+    """For each document of ``few`` those of ``every`` whose estimated similarity may reach the threshold.
+
+    With a ``band``, a pair is compared only if that is the first one both share.
+    """
+    for i in range(len(few.node)):
+        small, large = np.minimum(few.size[i], every.size), np.maximum(few.size[i], every.size)
+        # Two of the few meet twice, once from each side.
+        maybe = np.flatnonzero((every.label != few.label[i]) & (~every.few | (every.node > few.node[i])) & (small >= SIMILARITY * large))
+        if band is not None:
+            shared = (every.bands[maybe] == few.bands[i]) & (few.bands[i] != 0)
+            maybe = maybe[shared.argmax(axis=1) == band]
+        if not len(maybe):
+            continue
+        used = ((every.registers[maybe] | few.registers[i]) != 0).sum(axis=1)
+        equal = ((every.registers[maybe] == few.registers[i]) & (few.registers[i] != 0)).sum(axis=1)
+        estimate = (equal / used - _CHANCE) / (1 - _CHANCE)
+        # The registers sample the union without replacement, so they err less the more of it they hold.
+        union = (small + large)[maybe] / (1 + SIMILARITY)
+        unseen = np.maximum(1 - used / union, 0)
+        spread = 4.5 * np.sqrt(SIMILARITY * (1 - SIMILARITY) * unseen / used) + 2 / used
+        yield i, maybe[estimate >= SIMILARITY - spread]
+
+
+def _similar(one: np.ndarray, two: np.ndarray) -> bool:
+    """Whether two sets of distinct hashes reach the threshold."""
+    both = len(one) + len(two) - len(np.union1d(one, two))
+    return 100 * both >= 75 * (len(one) + len(two) - both)
+
+
+def _pairs(found: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
+
+
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs from two blocks of sketches whose estimated similarity may reach the threshold."""
+    for batch in batches:
+        found = []
+        for row in range(batch.num_rows):
+            few, every = (_Block(batch.column(c), row) for c in ("few", "all"))
+            found += [np.stack([np.full(len(near), few.node[i]), every.node[near]]) for i, near in _likely(few, every, None)]
+        yield _pairs(found)
 
+
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Confirmed links of two blocks that join components which no earlier link of theirs has joined."""
     for batch in batches:
-        band, once = batch.column("band").to_pylist(), batch.column("once").to_pylist()
         found = []
         for row in range(batch.num_rows):
-            node_a, size_a, label_a, _, bands_a, regs_a = block(batch.column("few"), row)
-            node_b, size_b, label_b, few_b, bands_b, regs_b = block(batch.column("all"), row)
-            for i in range(len(node_a)):
-                small, large = np.minimum(size_a[i], size_b), np.maximum(size_a[i], size_b)
-                # Two of the few meet twice, once from each side.
-                maybe = np.flatnonzero((label_b != label_a[i]) & (~few_b | (node_b > node_a[i])) & (small >= SIMILARITY * large))
-                if once[row]:
-                    # A pair is compared in the first band that both share, not in every one.
-                    shared = (bands_b[maybe] == bands_a[i]) & (bands_a[i] != 0)
-                    maybe = maybe[shared.argmax(axis=1) == band[row]]
-                if not len(maybe):
-                    continue
-                used = ((regs_b[maybe] | regs_a[i]) != 0).sum(axis=1)
-                equal = ((regs_b[maybe] == regs_a[i]) & (regs_a[i] != 0)).sum(axis=1)
-                estimate = (equal / used - _CHANCE) / (1 - _CHANCE)
-                # The registers sample the union without replacement, so they err less the more of it they hold.
-                union = (small + large)[maybe] / (1 + SIMILARITY)
-                unseen = np.maximum(1 - used / union, 0)
-                spread = 4.5 * np.sqrt(SIMILARITY * (1 - SIMILARITY) * unseen / used) + 2 / used
-                close = estimate >= SIMILARITY - spread
-                near = node_b[maybe[close]]
-                found.append(np.stack([np.full(len(near), node_a[i]), near]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=0)), pa.array(pairs.max(axis=0))], ["a", "b"])
+            few, every = (_Block(batch.column(c), row) for c in ("few", "all"))
+            joined: dict[int, int] = {}
+
+            def head(label: int) -> int:
+                while label in joined:
+                    label = joined[label]
+                return label
+
+            for i, near in _likely(few, every, batch.column("band")[row].as_py()):
+                for j in near:
+                    one, two = head(int(few.label[i])), head(int(every.label[j]))
+                    if one != two and _similar(few.shingle_set(i), every.shingle_set(j)):
+                        joined[max(one, two)] = min(one, two)
+                        found.append(np.array([[few.node[i]], [every.node[j]]]))
+        yield _pairs(found)
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep pairs whose full shingle sets reach the threshold."""
     for batch in batches:
-        keep = np.zeros(batch.num_rows, bool)
         sets = [(s for _, data, ends in text_slices(batch.column(c)) for s in shingle_sets(data, ends)) for c in ("text_a", "text_b")]
-        for row, (one, two) in enumerate(zip(*sets)):
-            both = len(one) + len(two) - len(np.union1d(one, two))
-            keep[row] = 100 * both >= 75 * (len(one) + len(two) - both)
-        yield batch.select(["a", "b"]).filter(pa.array(keep))
+        keep = [_similar(one, two) for one, two in zip(*sets)]
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, data, offsets in text_slices(batch.column("text")):
+            sets = list(shingle_sets(data, offsets))
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("set_hash").slice(first, len(sets)), lists], ["set_hash", "shingles"])
 
 
 def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,24 +203,38 @@ def _own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["set_hash", "text"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(members: DataFrame, texts: DataFrame, once: bool) -> DataFrame:
-    """Confirmed links between the ``members`` marked as ``few`` and all others of their buckets.
-
-    With ``once`` a pair is looked at in its first common bucket only.
-    """
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """``few, all, band``: the ``members`` marked as ``few`` beside all others of their buckets, in blocks."""
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
-        cell = F.struct("set_hash", "n_shingles", "component", "few", "registers")
-        size = df.groupBy("bucket").agg(F.count("*").alias("n"))
-        part = F.pmod(F.xxhash64("set_hash", F.lit(1)), F.ceil(F.col("n") / BLOCK))
+        cell = F.struct("set_hash", "n_shingles", "component", "few", "registers", "shingles")
+        size = df.groupBy("bucket").agg(F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("n"))
+        part = F.pmod(F.xxhash64("set_hash", F.lit(1)), F.ceil(F.col("n")))
         return df.join(size, "bucket").groupBy("bucket", "band", part.alias("part")).agg(F.collect_list(cell).alias(name)).drop("part")
 
-    pairs = blocks(members.where("few"), "few").join(blocks(members, "all").drop("band"), "bucket").select("few", "all", "band", F.lit(once).alias("once"))
+    return blocks(members.where("few"), "few").join(blocks(members, "all").drop("band"), "bucket").select("few", "all", "band")
+
+
+def _links_to_leaders(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed links between the leader of each bucket and its other members."""
+    pairs = _block_pairs(members.withColumn("shingles", F.expr("cast(array() as array<bigint>)")))
     pairs = materialise(pairs.mapInArrow(_likely_pairs, "a long, b long").distinct(), "pairs")
     side = [texts.select(F.col("set_hash").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
     return materialise(pairs.join(side[0], "a").join(side[1], "b").mapInArrow(_confirmed, "a long, b long"), "links")
 
 
+def _links_between_rest(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join the components which are left in a bucket.
+
+    The blocks carry the shingle sets, so a pair that turns out to be too different leaves no row,
+    and a group of similar documents gives as many links as it has components to join.
+    """
+    wanted = texts.join(members.select("set_hash").distinct(), "set_hash", "left_semi")
+    sets = materialise(wanted.mapInArrow(_shingles, "set_hash long, shingles array<long>"), "shingle-sets")
+    pairs = _block_pairs(members.join(sets, "set_hash"))
+    return materialise(pairs.mapInArrow(_joining_links, "a long, b long").distinct(), "links")
+
+
 def _grouped(docs: DataFrame) -> DataFrame:
     """``near_duplicates`` with ``doc_key`` and a key of the group."""
     sketches = materialise(sketch_documents(docs), "sketches")
@@ -197,7 +262,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
     sketch = classes.select("set_hash", "n_shingles", "registers")
     alone = members.join(sketch, "set_hash").withColumn("component", F.col("set_hash")).withColumn("few", F.expr("set_hash = leader"))
-    links = _links(alone, texts, once=False)
+    links = _links_to_leaders(alone, texts)
     groups = connected_components(links)
 
     labelled = members.join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left")
@@ -205,7 +270,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     heads = labelled.where("set_hash = leader").select("bucket", F.col("component").alias("head"))
     labelled = materialise(labelled.join(heads, "bucket").withColumn("few", F.expr("component <> head")).drop("head"), "labelled")
     unlinked = labelled.join(labelled.where("few").select("bucket").distinct(), "bucket", "left_semi").join(sketch, "set_hash")
-    groups = connected_components(links.union(_links(unlinked, texts, once=True)))
+    groups = connected_components(links.union(_links_between_rest(unlinked, texts)))
 
     named = filled.select("doc_id", "set_hash").join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left")
     named = named.groupBy(F.coalesce("component", "set_hash").alias("component")).agg(F.min("doc_id").alias("component_id"))
