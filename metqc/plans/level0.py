@@ -172,22 +172,33 @@ def to_level(wide: DataFrame, variables: list[str]) -> DataFrame:
     )
 
 
+def station_means(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Half-hour means of every logger column under its standard name, and all these names."""
+    rec, layouts = deduped_records(lines)
+    raw = layouts.select(F.explode("names").alias("n")).distinct().collect()
+    names = sorted({strip_first_avg_py(r.n) for r in raw if r.n not in ("TIMESTAMP", "RECORD")})
+    means = resample_mean(explode_values(with_record_number(rec, layouts)), ["station", "logger_table", "variable"])
+    return cut_lineage(means.withColumn("variable", strip_first_avg(F.col("variable")))), names
+
+
+def level0_of_means(means: DataFrame, names: list[str], canonical: list[str]) -> DataFrame:
+    """Join, derive, pad and code the half-hour means of ``station_means``."""
+    # The wide rows feed both the grid bounds and the grid join: materialise them once.
+    derived = cut_lineage(derive_logger_variables(joined_tables(means, names), names, canonical))
+    return to_level(pad_station_grid(derived, _MARK), canonical)
+
+
 def logger_level0(lines: DataFrame, canonical: list[str]) -> DataFrame:
     """Half-hourly level 0 of every station from raw logger lines."""
-    rec, layouts = deduped_records(lines)
-    raw = sorted(
-        r.n for r in layouts.select(F.explode("names").alias("n")).distinct().collect() if r.n not in ("TIMESTAMP", "RECORD")
-    )
-    std = sorted({strip_first_avg_py(n) for n in raw})
-    values = explode_values(with_record_number(rec, layouts))
-    means = resample_mean(values, ["station", "logger_table", "variable"])
-    # The means feed both the pivot and the first-table marker, and the wide rows feed both the
-    # grid bounds and the grid join: materialise each once instead of recomputing the scan.
-    means = cut_lineage(means.withColumn("variable", strip_first_avg(F.col("variable"))))
-    wide = joined_tables(means, std)
-    derived = cut_lineage(derive_logger_variables(wide, std, canonical))
-    padded = pad_station_grid(derived, _MARK)
-    return to_level(padded, canonical)
+    return level0_of_means(*station_means(lines), canonical)
+
+
+def logger_sources(variable: str, names: Iterable[str]) -> list[str]:
+    """The logger columns among ``names`` that a level 0 variable is made from."""
+    derived = {"RN_5_1_1": list(RADIATION_TERMS), "WS_6_1_1": [WIND_VECTOR[0]], "WD_6_1_1": [WIND_VECTOR[1]]}
+    if variable in REPLICATE_SYMBOLS:
+        return replicate_members(variable, names)
+    return [n for n in derived.get(variable, [variable]) if n in names]
 
 
 def sensor_limits(names: Iterable[str], rules: Iterable[Row]) -> dict[str, tuple[float, float]]:
@@ -205,11 +216,7 @@ def validated_level0(lines: DataFrame, sonic: DataFrame, bounds: DataFrame, cano
     outside the report limits become null, and the means of what is left are not checked again.
     Precipitation is the mean minute times 30.
     """
-    rec, layouts = deduped_records(lines)
-    raw = layouts.select(F.explode("names").alias("n")).distinct().collect()
-    names = sorted({strip_first_avg_py(r.n) for r in raw if r.n not in ("TIMESTAMP", "RECORD")})
-    means = resample_mean(explode_values(with_record_number(rec, layouts)), ["station", "logger_table", "variable"])
-    means = cut_lineage(means.withColumn("variable", strip_first_avg(F.col("variable"))))
+    means, names = station_means(lines)
     tables = F.count_distinct(F.when(F.col("logger_table").isin(LOGGER_TABLE_ORDER), F.col("logger_table")))
     complete = means.groupBy("station", F.col("ts").alias(WIDE_TS)).agg(tables.alias("n")).filter(F.col("n") == len(LOGGER_TABLE_ORDER))
     wide = joined_tables(means, names).join(complete.drop("n"), ["station", WIDE_TS], "left_semi")
