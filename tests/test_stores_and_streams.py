@@ -8,6 +8,7 @@ from metqc.sources.reanalysis import latest_hours
 from metqc.operators.review import picked_cells
 from metqc.session import work_path
 from metqc.streaming import logger_stream as ls
+from metqc.streaming import running_means
 
 NAMES = ['"TOA5","x"', '"TIMESTAMP","RECORD","TA_4_1_1_Avg"', '"TS","RN","C"', '"","","Avg"']
 
@@ -28,13 +29,30 @@ def test_stream_survives_a_batch_with_only_headers(spark, tmp_path):
     source, store = str(tmp_path / "source"), work_path(spark, "stream-test")
     spark.createDataFrame(lines("007", NAMES), ls.LINE_SCHEMA).coalesce(1).write.parquet(source)
     checkpoint = str(tmp_path / "checkpoint")
-    assert ls.resample(ls.logger_stream(spark, source), store, checkpoint).count() == 0
+    assert running_means.resample(ls.logger_stream(spark, source), store, checkpoint).count() == 0
     data = ['"2024-01-01 00:10:00",1,4.0', '"2024-01-01 00:20:00",2,6.0']
     spark.createDataFrame(lines("007", data, 5, 4), ls.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-    means = ls.resample(ls.logger_stream(spark, source), store, checkpoint).collect()
+    means = running_means.resample(ls.logger_stream(spark, source), store, checkpoint).collect()
     assert [(r.station, r.value, r.n) for r in means] == [("007", 5.0, 2)]
 
 
+def test_late_and_repeated_records_revise_streamed_means(spark, tmp_path):
+    source, store = str(tmp_path / "source"), work_path(spark, "stream-test")
+
+    def deliver(texts, first_no, first_id):
+        spark.createDataFrame(lines("S", texts, first_no, first_id), ls.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        means = running_means.resample(ls.logger_stream(spark, source), store, str(tmp_path / "checkpoint")).collect()
+        return {f"{r.ts:%d %H:%M}": (r.value, r.n) for r in means}
+
+    # A record that repeats in one batch: the first line counts, though it is missing there.
+    first = [*NAMES, '"2024-01-01 00:10:00",1,4.0', '"2024-01-01 00:40:00",3,"NAN"', '"2024-01-01 00:40:00",3,9.0']
+    assert deliver(first, 1, 0) == {"01 00:00": (4.0, 1), "01 00:30": (None, 0)}
+    later = ['"2024-01-01 00:10:00",1,100.0', '"2024-01-02 00:00:00",9,1.0', '"2024-01-01 00:20:00",2,6.0', '"2024-13-45 00:20:00",2,6.0']
+    expected = {"01 00:00": (5.0, 2), "01 00:30": (None, 0), "02 00:00": (1.0, 1)}
+    assert deliver(later, 8, 7) == expected
+    assert deliver(later, 12, 11) == expected
+
+
 def test_daily_files_wait_for_a_complete_day(spark, tmp_path):
     source, store = str(tmp_path / "source"), work_path(spark, "stream-test")
     texts = [*NAMES, '"2024-01-01 00:10:00",1,4.0']
