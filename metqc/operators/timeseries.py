@@ -12,7 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metqc.session import cut_lineage
+
 HALF_HOUR = 1800
+DAY = 86_400
 GRID_CHUNK = 4096  # grid points generated per row before the second explode
 
 
@@ -116,14 +119,20 @@ def pad_grid(
 
 
 def steps(df: DataFrame, keys: Sequence[str], ts: str = "ts") -> DataFrame:
-    """Consecutive distinct timestamps per series: ``prev_ts``, ``ts``, ``step_seconds``."""
-    w = Window.partitionBy(*keys).orderBy(ts)
-    d = df.select(*keys, ts).distinct()
-    return (
-        d.withColumn("prev_ts", F.lag(ts).over(w))
-        .filter(F.col("prev_ts").isNotNull())
-        .withColumn("step_seconds", F.unix_seconds(F.col(ts)) - F.unix_seconds(F.col("prev_ts")))
-    )
+    """Consecutive distinct timestamps per series: ``prev_ts``, ``ts``, ``step_seconds``.
+
+    Times are sorted within each day. Only the first and last time of each day are then put in
+    order over the whole series, so no task sorts a long history.
+    """
+    day = F.floor(F.unix_seconds(ts) / DAY).alias("_day")
+    days = cut_lineage(df.groupBy(*keys, day).agg(F.array_sort(F.collect_set(ts)).alias("_times")).filter(F.size("_times") > 0))
+    n = F.size("_times") - 1
+    pairs = F.arrays_zip(F.slice("_times", 1, n).alias("prev_ts"), F.slice("_times", 2, n).alias(ts))
+    within = days.select(*keys, F.inline(pairs))
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    across = days.select(*keys, F.lag(F.element_at("_times", -1)).over(by_day).alias("prev_ts"), F.element_at("_times", 1).alias(ts))
+    both = within.unionByName(across.filter(F.col("prev_ts").isNotNull()))
+    return both.select(*keys, ts, "prev_ts", (F.unix_seconds(ts) - F.unix_seconds("prev_ts")).alias("step_seconds"))
 
 
 def detect_gaps(df: DataFrame, keys: Sequence[str], expected_seconds: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from metqc.operators import smooth
 from metqc.operators.combine import upsert
 from metqc.operators.fill import fill_stage, plan_stages
 from metqc.operators.qc import init_qc, range_check
-from metqc.operators.timeseries import assign_day, infer_interval, pad_grid
+from metqc.operators.timeseries import assign_day, infer_interval, pad_grid, steps
 from metqc.plans.level0 import half_hourly_means
 from metqc.profile import FillStep
 from metqc.sources import logger as logger_src
@@ -194,3 +194,12 @@ def test_regression_fill_on_covariate(spark):
 def test_smoother_penalty_is_symmetric():
     p = smooth._penalty(8, cyclic=True)
     assert np.allclose(p, p.T) and np.allclose(p.sum(axis=1), 0)
+
+
+def test_steps_cross_days_and_longer_gaps(spark):
+    start = dt.datetime(2024, 1, 1, 23, 40)
+    minutes = [0, 10, 10, 20, 30, 3000, 3010]
+    rows = [("S", start + dt.timedelta(minutes=m)) for m in minutes] + [("lone", start)]
+    found = steps(spark.createDataFrame(rows, "s string, ts timestamp"), ["s"]).collect()
+    got = sorted(((r.prev_ts - start).total_seconds() / 60, r.step_seconds / 60) for r in found)
+    assert got == [(0, 10), (10, 10), (20, 10), (30, 2970), (3000, 10)] and {r.s for r in found} == {"S"}
