@@ -1,6 +1,6 @@
-"""A table partitioned by station and year that jobs can update while they and others read it.
+"""A table partitioned by station and year, or finer, that jobs can update while they and others read it.
 
-Files are never changed. An update writes the station-years it replaces below a new version
+Files are never changed. An update writes the partitions it replaces below a new version
 folder and then creates one small marker file, which makes them current. Until the marker is
 there, readers see the earlier version, so a job that stops half-way leaves the store as it was.
 Versions that are no longer current stay on disk for readers that opened them.
@@ -21,24 +21,24 @@ from metqc.sinks.files import _fs, list_part_files
 from metqc.sinks.level_store import LEVEL_SCHEMA
 
 PARTS = ["station", "year"]
-_PLACE = re.compile(r"/version=(\d+)/(station=[^/]*/year=[^/]*)/[^/]*$")
+_PLACE = re.compile(r"/version=(\d+)/(.*)/[^/]*$")
 
 
 class VersionedStore:
-    """Opens the store at ``path``, which may not exist yet. ``schema`` covers the partition columns too."""
+    """Opens the store at ``path``, which may not exist yet. ``schema`` covers the partition columns ``parts`` too."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = LEVEL_SCHEMA):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = LEVEL_SCHEMA, parts: list[str] = PARTS):
+        self.spark, self.path, self.schema, self.parts = spark, path.rstrip("/"), schema, parts
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
         return sorted(int(p.rsplit("/", 1)[1]) for p in list_part_files(self.spark, f"{self.path}/_commits/[0-9]*"))
 
     def _files(self, version: int | None) -> list[str]:
-        """Files of the newest version of each station-year, as of ``version``."""
+        """Files of the newest version of each partition, as of ``version``."""
         usable = {v for v in self.versions() if version is None or v <= version}
         newest: dict[str, tuple[int, list[str]]] = {}
-        for file in list_part_files(self.spark, f"{self.path}/version=*/station=*/year=*/*.parquet"):
+        for file in list_part_files(self.spark, f"{self.path}/version=*/{'=*/'.join(self.parts)}=*/*.parquet"):
             found = _PLACE.search(file)
             number, place = int(found[1]), found[2]
             if number in usable and number >= newest.get(place, (0,))[0]:
@@ -56,33 +56,33 @@ class VersionedStore:
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*files).drop("version")
 
     def replace(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of each station-year they belong to; returns the new version."""
+        """Make ``rows`` the whole content of each partition they belong to; returns the new version."""
         folders = list_part_files(self.spark, f"{self.path}/version=*")
         version = max([0, *self.versions(), *(int(f.rsplit("=", 1)[1]) for f in folders)]) + 1
-        columns = [f.name for f in self.schema if f.name not in PARTS]
-        rows = rows.select(*columns, *PARTS).repartition(*PARTS).sortWithinPartitions(*PARTS, *[c for c in ("variable", "ts") if c in columns])
-        rows.write.partitionBy(*PARTS).parquet(f"{self.path}/version={version}")
+        columns = [f.name for f in self.schema if f.name not in self.parts]
+        rows = rows.select(*columns, *self.parts).repartition(*self.parts).sortWithinPartitions(*self.parts, *[c for c in ("variable", "ts") if c in columns])
+        rows.write.partitionBy(*self.parts).parquet(f"{self.path}/version={version}")
         fs, Path = _fs(self.spark, self.path)
         if not fs.createNewFile(Path(f"{self.path}/_commits/{version}")):
             raise OSError(f"another job committed version {version} of {self.path}")
         return version
 
     def replace_changed(self, rows: DataFrame, content: list[str | Column], touched: DataFrame | None = None) -> int | None:
-        """Like ``replace``, but leave out station-years whose ``content`` is stored already.
+        """Like ``replace``, but leave out partitions whose ``content`` is stored already.
 
         Rows are compared by the columns and expressions in ``content``, in any order. The
-        station-years in ``touched`` are written in any case. Returns None if nothing was written.
+        partitions in ``touched`` are written in any case. Returns None if nothing was written.
         """
         rows = cut_lineage(rows)
 
         def digests(df: DataFrame, name: str) -> DataFrame:
             row = F.xxhash64(*content)
-            return df.groupBy(*PARTS).agg(F.struct(F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 32))).alias(name))
+            return df.groupBy(*self.parts).agg(F.struct(F.count("*"), F.bit_xor(row), F.sum(F.shiftright(row, 32))).alias(name))
 
-        same = digests(rows, "new").join(digests(self.read(), "old"), PARTS).where("new = old").select(*PARTS)
+        same = digests(rows, "new").join(digests(self.read(), "old"), self.parts).where("new = old").select(*self.parts)
         if touched is not None:
-            same = same.join(touched, PARTS, "left_anti")
-        changed = rows.join(cut_lineage(same), PARTS, "left_anti")
+            same = same.join(touched, self.parts, "left_anti")
+        changed = rows.join(cut_lineage(same), self.parts, "left_anti")
         return None if changed.isEmpty() else self.replace(changed)
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from metqc.jobs.delivery import correct_deliveries
+from metqc.jobs.delivery import archive_records, correct_deliveries, raw_archive, update_archive
 from metqc.operators.flux_fill import fill_by_weather
 from metqc.operators.gap_causes import gap_causes
 from metqc.operators.neighbours import fill_from_neighbours, nearest_stations
@@ -134,3 +134,26 @@ def test_late_records_correct_delivered_files(spark, tmp_path):
     text = Path(out / file).read_bytes().decode().split("\r\n")
     assert text[0] == "TIMESTAMP,RECORD,B,A" and text[1:] == ["20240304120000,1,6.0,5", "20240304121000,2,7,5", "20240304122000,3,7,5", ""]
     assert {p.name: p.read_text() for p in out.iterdir() if p.name != file} == {"S_BM_20240304_L02_F01.dat": "untouched"}
+
+
+def test_archive_padding_gives_way_to_late_records(spark, tmp_path):
+    eve = datetime(2023, 12, 31, 23, 40)
+    times = [eve + timedelta(minutes=10 * k) for k in range(8)]
+    archive = raw_archive(spark, str(tmp_path / "archive"))
+
+    def add(records, fetched):
+        lines = spark.createDataFrame(logger_file("S", "L01_F01", '"A"', records, fetched), LINES)
+        rows = update_archive(archive, archive_records(lines)).collect()
+        return [(r.record, r["values"].get("A"), r.source) for r in sorted(rows, key=lambda r: r.ts)]
+
+    first = [(times[k], f"{k},{k}.5") for k in (0, 1, 2, 5)]
+    assert add(first, "20240102_000000") == [(0, 0.5, "new"), (1, 1.5, "new"), (2, 2.5, "new"), *[(None, None, "padded")] * 2, (5, 5.5, "new")]
+    late = [(times[2], "2,99"), (times[3], '3,"NAN"')]
+    expected = [(0, 0.5, "stored"), (1, 1.5, "stored"), (2, 2.5, "stored"), (3, None, "new"), (None, None, "padded"), (5, 5.5, "stored")]
+    assert add(late, "20240103_000000") == expected
+    assert archive.versions() == [1, 2]
+    # The same update again changes nothing, and only the year that changed was written twice.
+    assert [row[:2] for row in add(late, "20240103_000000")] == [row[:2] for row in expected]
+    assert archive.versions() == [1, 2]
+    written = {str(p.parent.relative_to(tmp_path / "archive")) for p in (tmp_path / "archive").rglob("*.parquet")}
+    assert written == {f"version={v}/station=S/logger_table=L01_F01/year={y}" for v, y in ((1, 2023), (1, 2024), (2, 2024))}
