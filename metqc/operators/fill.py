@@ -141,7 +141,8 @@ def fill_stage(level: DataFrame, steps: Sequence[FillStep], ctx: FillContext | N
                 )
             )
         cov = covs[0] if len(covs) == 1 else covs[0].unionByName(covs[1])
-        j = j.join(cov, KEYS, "left")
+        # The files of a series are far smaller than its half-hours, which must not be broadcast.
+        j = j.join(cov.hint("merge"), KEYS, "left")
         pairs = j.filter(F.col("_method").isin("regn", "era5") & F.col("_fit") & ~selected())
         lines = line_fit(pairs.filter(F.col("value").isNotNull() & F.col("_x").isNotNull()), ["station", "variable"])
         j = j.join(broadcast_if_small(cut_lineage(lines)), ["station", "variable"], "left")

@@ -44,7 +44,7 @@ def upsample_hold(long: DataFrame) -> DataFrame:
     hourly = latest_hours(long)
     bounds = hourly.groupBy("grid_cell", "variable").agg(F.min("time").alias("_s"), F.max("time").alias("_e"))
     grid = grid_points(bounds, ["grid_cell", "variable"], "_s", "_e", HOUR, "time")
-    padded = grid.join(hourly, ["grid_cell", "variable", "time"], "left")
+    padded = grid.join(hourly.hint("merge"), ["grid_cell", "variable", "time"], "left")
     return padded.select(
         "grid_cell",
         "variable",
