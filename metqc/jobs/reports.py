@@ -190,7 +190,8 @@ def reanalysis_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     obs = build_logger_level0(t).filter(F.col("qc") == 0)
     rean = l1.station_reanalysis(t.reanalysis, t.reanalysis_names, t.stations).filter(F.col("value").isNotNull())
-    pairs = obs.join(rean.withColumnRenamed("value", "_r"), ["station", "variable", "ts"])
+    # The files of a series are far smaller than its half-hours, which must not be broadcast.
+    pairs = obs.join(rean.withColumnRenamed("value", "_r").hint("merge"), ["station", "variable", "ts"])
     d = F.col("value") - F.col("_r")
     g = pairs.groupBy("station", "variable").agg(
         F.count("*").alias("n"),

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from metqc.jobs import reports
 from metqc.operators.fill import FillContext, fill_stage
 from metqc.profile import FillStep
 
@@ -22,3 +23,7 @@ def test_reanalysis_is_not_broadcast(spark):
     filled = fill_stage(level, [FillStep(1, "TA", "era5", "TA", True, None, (0,))], FillContext(reanalysis=series))
     assert "SortMergeJoin" in joins(filled)
     assert {r.ts: r.value for r in filled.collect()} == pytest.approx({t: 2.0 * i for i, t in enumerate(times)})
+
+
+def test_reanalysis_scores_do_not_broadcast_it(spark, sf001):
+    assert "SortMergeJoin [station" in joins(reports.reanalysis_bias(spark, sf001))
