@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from metqc.jobs import reports
+from metqc.jobs import reports, rules
 from metqc.operators.fill import FillContext, fill_stage
 from metqc.profile import FillStep
 
@@ -27,3 +27,16 @@ def test_reanalysis_is_not_broadcast(spark):
 
 def test_reanalysis_scores_do_not_broadcast_it(spark, sf001):
     assert "SortMergeJoin [station" in joins(reports.reanalysis_bias(spark, sf001))
+
+
+def jobs_of(spark, group, run):
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        run()
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_validation_parses_the_lines_a_fixed_number_of_times(spark, sf001):
+    assert jobs_of(spark, "validated", lambda: rules.validated_level1(spark, sf001).count()) < 250
