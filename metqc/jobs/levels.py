@@ -10,7 +10,7 @@ from metqc.operators.qc import init_qc, range_check
 from metqc.plans import level0 as l0
 from metqc.plans import level1 as l1
 from metqc.profile import FillStep, canonical_variables, fill_steps
-from metqc.session import work_path
+from metqc.session import cut_lineage, work_path
 from metqc.sinks.level_store import read_level, write_level
 from metqc.sources.logger import rejected_lines
 from metqc.tables import Tables
@@ -120,7 +120,8 @@ def fill_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_time_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every variable: unobserved cells from the time-plus-daily-cycle smoother (k = 20)."""
     t = Tables(spark, data_dir)
-    coded = l1.coded_level(build_logger_level0(t), t.bounds)
+    # The curves are fitted and then evaluated: both read the coded level.
+    coded = cut_lineage(l1.coded_level(build_logger_level0(t), t.bounds))
     steps = [FillStep(i, v, "time", None, None, 20, (0,)) for i, v in enumerate(canonical_variables(t.fill_plan))]
     return fill_stage(coded, steps).select("station", "variable", "ts", "value", "qc")
 
@@ -159,7 +160,7 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     from metqc.sinks.csv_export import export_yearly
 
     t = Tables(spark, data_dir)
-    older = _level1_from(spark, t, build_archive_level0(t))
+    older = _level1_from(spark, t, cut_lineage(build_archive_level0(t)))
     newer = _level1_from(spark, t, stored_logger_level0(spark, data_dir))
     merged = l1.merge_levels(older, newer, ["value", "qc", "validator"]).drop("side")
     out = work_path(spark, "history")

@@ -122,26 +122,19 @@ def solve_series(pdf: pd.DataFrame) -> pd.DataFrame:
     sum_zero = np.zeros((p, p))
     sum_zero[k:, k:] = 1.0
     base = xtx + scale * 1e3 * sum_zero + scale * 1e-9 * np.eye(p)
-    best = None
-    for lt in LAMBDAS:
-        for lc in LAMBDAS:
-            a = base + scale * (lt * pt + lc * pc)
-            try:
-                beta = np.linalg.solve(a, xty)
-                edf = float(np.trace(np.linalg.solve(a, xtx)))
-            except np.linalg.LinAlgError:
-                continue
-            rss = max(yy - 2.0 * beta @ xty + beta @ xtx @ beta, 0.0)
-            denom = n - GCV_GAMMA * edf
-            if denom <= 0.5:
-                continue
-            gcv = n * rss / (denom * denom)
-            if best is None or gcv < best[0]:
-                best = (gcv, beta)
-    if best is None or not np.all(np.isfinite(best[1])):
+    penalties = np.array([lt * pt + lc * pc for lt in LAMBDAS for lc in LAMBDAS])
+    # One factorisation of each system gives its coefficients and its effective degrees of freedom.
+    solved = np.linalg.solve(base + scale * penalties, np.column_stack([xty, xtx]))
+    beta = solved[:, :, 0]
+    edf = np.trace(solved[:, :, 1:], axis1=1, axis2=2)
+    rss = np.maximum(yy - 2.0 * beta @ xty + ((beta @ xtx) * beta).sum(axis=1), 0.0)
+    denom = n - GCV_GAMMA * edf
+    gcv = np.where(denom > 0.5, n * rss / (denom * denom), np.inf)
+    best = int(np.nanargmin(gcv)) if np.isfinite(gcv).any() else None
+    if best is None or not np.all(np.isfinite(beta[best])):
         coefs = None
     else:
-        coefs = [float(x) for x in best[1]]
+        coefs = [float(x) for x in beta[best]]
     out = pdf.iloc[:1][[c for c in pdf.columns if c.startswith("_key_")]].copy()
     out["coefs"] = [coefs]
     return out

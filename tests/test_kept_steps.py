@@ -7,6 +7,7 @@ import pytest
 from metqc.jobs import reports, rules
 from metqc.operators.fill import FillContext, fill_stage
 from metqc.profile import FillStep
+from metqc.session import cut_lineage
 
 START = datetime(2024, 1, 1)
 NAMES = ['"TOA5","x"', '"TIMESTAMP","RECORD","TA_4_1_1_Avg"', '"TS","RN","C"', '"","","Avg"']
@@ -16,6 +17,13 @@ def joins(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_kept_steps_are_stored_in_columns(spark):
+    df = spark.createDataFrame([("A", START, None), ("A", START, 1.5)], "station string, ts timestamp, `WS_WVc(1)` double")
+    kept = cut_lineage(df)
+    assert kept.schema == df.schema and sorted(kept.collect(), key=str) == sorted(df.collect(), key=str)
+    assert kept.inputFiles() and all(f.endswith(".parquet") for f in kept.inputFiles())
+
+
 def test_reanalysis_is_not_broadcast(spark):
     times = [START + timedelta(minutes=30 * i) for i in range(40)]
     level = spark.createDataFrame([("A", "TA", t, None if i % 4 == 0 else 2.0 * i, int(i % 4 == 0)) for i, t in enumerate(times)], "station string, variable string, ts timestamp, value double, qc int")
