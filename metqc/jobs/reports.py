@@ -124,13 +124,13 @@ def qc_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = cut_lineage(l1.coded_level(build_logger_level0(t), t.bounds))
     lvl = apply_plan(coded, fill_steps(t.fill_plan, "level1"), FillContext(stations=t.stations))
     before = coded.groupBy("station", "variable").agg(F.count_if(F.col("qc") == 1).alias("missing_before"))
-    after = lvl.groupBy("station", "variable").agg(F.count_if(F.col("value").isNull()).alias("missing_after"))
-    counts = lvl.groupBy("station", "variable", "qc").agg(F.count("*").alias("n"))
+    counts = lvl.groupBy("station", "variable", "qc").agg(F.count("*").alias("n"), F.count_if(F.col("value").isNull()).alias("_null"))
     labels = spark.createDataFrame(list(QC_LABELS.items()), "qc int, label string")
+    after = F.sum("_null").over(Window.partitionBy("station", "variable"))
     return (
-        counts.join(F.broadcast(labels), "qc", "left")
+        counts.withColumn("missing_after", after)
+        .join(F.broadcast(labels), "qc", "left")
         .join(before, ["station", "variable"], "left")
-        .join(after, ["station", "variable"], "left")
         .select("station", "variable", "qc", "label", "n", "missing_before", "missing_after")
     )
 

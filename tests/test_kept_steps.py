@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from metqc.jobs import reports, rules
 from metqc.operators.fill import FillContext, fill_stage
@@ -48,3 +49,10 @@ def jobs_of(spark, group, run):
 
 def test_validation_parses_the_lines_a_fixed_number_of_times(spark, sf001):
     assert jobs_of(spark, "validated", lambda: rules.validated_level1(spark, sf001).count()) < 250
+
+
+def test_quality_counts_come_from_one_pass_over_the_filled_level(spark, sf001):
+    plan = reports.qc_breakdown(spark, sf001)
+    assert "Window" in joins(plan)
+    totals = plan.groupBy("station", "variable").agg(F.sum("n").alias("n"), F.count_distinct("missing_after").alias("k")).collect()
+    assert totals and all(r.k == 1 for r in totals)
