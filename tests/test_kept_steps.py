@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from metqc.jobs import reports, rules
+from metqc.jobs import delivery, reports, rules
 from metqc.operators.fill import FillContext, fill_stage
 from metqc.profile import FillStep
-from metqc.session import cut_lineage
+from metqc.session import cut_lineage, work_path
+from metqc.streaming import logger_stream as ls
 
 START = datetime(2024, 1, 1)
 NAMES = ['"TOA5","x"', '"TIMESTAMP","RECORD","TA_4_1_1_Avg"', '"TS","RN","C"', '"","","Avg"']
@@ -56,3 +57,41 @@ def test_quality_counts_come_from_one_pass_over_the_filled_level(spark, sf001):
     assert "Window" in joins(plan)
     totals = plan.groupBy("station", "variable").agg(F.sum("n").alias("n"), F.count_distinct("missing_after").alias("k")).collect()
     assert totals and all(r.k == 1 for r in totals)
+
+
+def stream_lines(station, day, n):
+    name = f"{station}_L02_F01_{day:%Y%m%d}_000000.dat"
+    data = [f'"{day + timedelta(minutes=10 * i):%Y-%m-%d %H:%M:%S}",{i},{i}.5' for i in range(n)]
+    return [(day.day * 10_000 + k, station, "L02_F01", name, k + 1, text) for k, text in enumerate(NAMES + data)]
+
+
+def test_a_batch_adds_one_file_to_a_station_day(spark, tmp_path):
+    rows = stream_lines("A", START, 120)
+    for part in range(4):
+        spark.createDataFrame(rows[part::4], ls.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "source"))
+    store = work_path(spark, "stream-test")
+    got = ls.raw_ingest(ls.logger_stream(spark, str(tmp_path / "source"), 4), store, str(tmp_path / "checkpoint"))
+    assert got.count() == 120 and len(got.inputFiles()) == 1
+
+
+def test_late_records_rewrite_a_complete_day_only(spark, tmp_path):
+    source, store = str(tmp_path / "source"), work_path(spark, "stream-test")
+
+    def arrive(rows):
+        spark.createDataFrame(rows, ls.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        files = ls.daily_files(ls.logger_stream(spark, source), store, f"{store}/out", str(tmp_path / "checkpoint"))
+        return sorted((r.station, r.day.day, r.n_records) for r in files.collect())
+
+    first, second = stream_lines("007", START, 100), stream_lines("007", START + timedelta(days=1), 20)
+    # The midnight record closes the last day of the year before.
+    assert arrive(first[:54]) == [("007", 31, 1)]
+    assert arrive(second) == [("007", 1, 50), ("007", 31, 1)]
+    assert arrive([*first[:4], *first[54:]]) == [("007", 1, 100), ("007", 31, 1)]
+    assert spark.read.parquet(f"{store}/files/batch=2").count() == 1
+
+
+def test_daily_files_take_records_of_the_asked_days(spark, tmp_path):
+    lines = spark.createDataFrame(stream_lines("A", START, 200), ls.LINE_SCHEMA)
+    days = spark.createDataFrame([("A", "L02_F01", (START + timedelta(days=1)).date())], "station string, logger_table string, day date")
+    files = delivery.write_daily_files(delivery._records_with_names(lines), str(tmp_path / "out"), days=days).collect()
+    assert [(f.file_name, f.n_records) for f in files] == [("A_BM_20240102_L02_F01.dat", 55)]
