@@ -9,6 +9,7 @@ from metqc.functions.names import strip_first_avg
 from metqc.operators.qc import range_check
 from metqc.plans.level0 import level0_of_means, logger_sources, station_means
 from metqc.profile import LOGGER_TABLE_ORDER
+from metqc.session import cut_lineage
 from metqc.sources.logger import strip_cr, unquote_fields
 
 CALIBRATED = ["G", "G_4_1_1", "G_4_1_2"]
@@ -40,6 +41,7 @@ def gap_causes(lines: DataFrame, bounds: DataFrame, canonical: list[str]) -> Dat
     * ``sensor``: some of several readings that are needed together are missing
     """
     means, names = station_means(lines)
+    means = cut_lineage(means)
     level0 = level0_of_means(means, names, canonical)
     checked = range_check(level0.select("station", "variable", "ts", "value", F.col("value").alias("removed")), bounds)
     # Both sets are small: a station has a few logger tables and some dozens of columns.

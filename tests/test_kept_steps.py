@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metqc.jobs import delivery, reports, rules
 from metqc.operators.fill import FillContext, fill_stage
+from metqc.plans import level0
 from metqc.profile import FillStep
 from metqc.session import cut_lineage, work_path
 from metqc.streaming import logger_stream as ls
@@ -95,3 +96,10 @@ def test_daily_files_take_records_of_the_asked_days(spark, tmp_path):
     days = spark.createDataFrame([("A", "L02_F01", (START + timedelta(days=1)).date())], "station string, logger_table string, day date")
     files = delivery.write_daily_files(delivery._records_with_names(lines), str(tmp_path / "out"), days=days).collect()
     assert [(f.file_name, f.n_records) for f in files] == [("A_BM_20240102_L02_F01.dat", 55)]
+
+
+def test_lines_are_shuffled_once_for_half_hours(spark):
+    lines = spark.createDataFrame(stream_lines("A", START, 9), ls.LINE_SCHEMA)
+    means = level0.half_hourly_means(lines)
+    assert joins(means).count("Exchange hashpartitioning(station") == 1
+    assert sorted((r.ts, r.value, r.n) for r in means.collect()) == [(START + timedelta(minutes=30 * k), 3 * k + 1.5, 3) for k in range(3)]
