@@ -1,5 +1,6 @@
 """Steps are kept once, in columns, and long series are never broadcast. All rows are made up."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,6 +11,7 @@ from metqc.operators.fill import FillContext, fill_stage
 from metqc.plans import level0
 from metqc.profile import FillStep
 from metqc.session import cut_lineage, work_path
+from metqc.sources import logger
 from metqc.streaming import logger_stream as ls
 
 START = datetime(2024, 1, 1)
@@ -103,3 +105,17 @@ def test_lines_are_shuffled_once_for_half_hours(spark):
     means = level0.half_hourly_means(lines)
     assert joins(means).count("Exchange hashpartitioning(station") == 1
     assert sorted((r.ts, r.value, r.n) for r in means.collect()) == [(START + timedelta(minutes=30 * k), 3 * k + 1.5, 3) for k in range(3)]
+
+
+def test_rejected_lines_are_found_without_a_shuffle(spark):
+    rows = stream_lines("A", START, 3)
+    # Made up: a line cut short, and one of a file without a header.
+    rows += [(1, "A", "L02_F01", rows[0][3], 99, '"2024-01-01 00:00:00",7'), (2, "A", "L02_F01", "other.dat", 5, rows[-1][5])]
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rejected = logger.rejected_lines(spark.createDataFrame(rows, ls.LINE_SCHEMA))
+        assert not re.search(r"hashpartitioning\(file_name#\w+, line_no", joins(rejected))
+        assert sorted(r.line_no for r in rejected.collect()) == [5, 99]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
