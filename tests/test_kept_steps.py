@@ -107,6 +107,16 @@ def test_lines_are_shuffled_once_for_half_hours(spark):
     assert sorted((r.ts, r.value, r.n) for r in means.collect()) == [(START + timedelta(minutes=30 * k), 3 * k + 1.5, 3) for k in range(3)]
 
 
+def test_lines_are_shuffled_once_for_daily_files(spark, tmp_path):
+    lines = spark.createDataFrame(stream_lines("A", START + timedelta(minutes=10), 9), ls.LINE_SCHEMA)
+    records = delivery._records_with_names(lines)
+    assert joins(delivery.daily_lines(records)).count("Exchange hashpartitioning(station") == 1
+    (file,) = delivery.write_daily_files(records, str(tmp_path)).collect()
+    text = (tmp_path / file.file_name).read_bytes().decode().split("\r\n")
+    assert text[:2] == ["TIMESTAMP,RECORD,TA_4_1_1_Avg", "20240101001000,0,0.5"] and len(text) == 11
+    assert (file.n_records, file.first_ts, file.last_ts) == (9, START + timedelta(minutes=10), START + timedelta(minutes=90))
+
+
 def test_rejected_lines_are_found_without_a_shuffle(spark):
     rows = stream_lines("A", START, 3)
     # Made up: a line cut short, and one of a file without a header.
