@@ -82,8 +82,8 @@ def apply_picks(level1: DataFrame, picks: DataFrame, stations: DataFrame, smooth
     j = j.join(_smoothed(marked, smoother), ["station", "variable"], "left").join(_from_covariates(marked, links), KEYS, "left")
     method = F.col("method")
     night = (method == "nightzero") & ~is_daylight(F.col("ts"), F.col("lat"), F.col("lon"))
-    curve = F.when(F.col("coefs").isNotNull(), smooth.predict(F.col("ts"), F.col("_t0"), F.col("_t1"), F.col("_k"), F.col("coefs")))
-    value = F.when((method == "zero") | night, F.lit(0.0)).when(method == "time", curve).when(method == "regn", F.col("_line"))
+    j = smooth.with_prediction(j, "_curve", method == "time")
+    value = F.when((method == "zero") | night, F.lit(0.0)).when(method == "time", F.col("_curve")).when(method == "regn", F.col("_line"))
     code = F.when(method == "nightzero", QC_CODE["nightzero"]).when(method == "zero", QC_CODE["zero"]).when(method == "time", QC_CODE["time"]).otherwise(QC_CODE["regn"])
     return j.withColumn("_new", value).select(
         *KEYS,

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metqc.jobs import delivery, reports, rules
+from metqc.operators import smooth
 from metqc.operators.fill import FillContext, fill_stage
 from metqc.plans import level0
 from metqc.profile import FillStep
@@ -117,6 +118,13 @@ def test_lines_are_shuffled_once_for_daily_files(spark, tmp_path):
     assert (file.n_records, file.first_ts, file.last_ts) == (9, START + timedelta(minutes=10), START + timedelta(minutes=90))
 
 
+def test_values_are_shuffled_once_for_a_smooth_fit(spark):
+    rows = [("A", START + timedelta(minutes=30 * i), i / 10) for i in range(96)] + [("B", START, 1.0)]
+    fitted = smooth.fit(spark.createDataFrame(rows, "station string, ts timestamp, value double"), ["station"])
+    assert joins(fitted).count("Exchange hashpartitioning(") == 1 and "Aggregate" not in joins(fitted)
+    assert [(r.station, r._t1 - r._t0, r._k, len(r.coefs)) for r in fitted.collect()] == [("A", 95 * 1800, 20, 28)]
+
+
 def test_rejected_lines_are_found_without_a_shuffle(spark):
     rows = stream_lines("A", START, 3)
     # Made up: a line cut short, and one of a file without a header.
