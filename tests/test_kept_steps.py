@@ -12,6 +12,7 @@ from metqc.operators.fill import FillContext, fill_stage
 from metqc.plans import level0
 from metqc.profile import FillStep
 from metqc.session import cut_lineage, work_path
+from metqc.sinks.csv_export import export_yearly
 from metqc.sources import logger
 from metqc.streaming import logger_stream as ls
 
@@ -125,6 +126,17 @@ def test_values_are_shuffled_once_for_a_smooth_fit(spark):
     assert [(r.station, r._t1 - r._t0, r._k, len(r.coefs)) for r in fitted.collect()] == [("A", 95 * 1800, 20, 28)]
 
 
+def test_yearly_files_are_in_time_order(spark, tmp_path):
+    times = [datetime(2023 + i % 2, 1, 1) + timedelta(minutes=30 * (i * 7 % 100)) for i in range(100)]
+    rows = [("A", v, t, None if v == "TS" else 0.5, 1 if v == "TS" else 0) for t in times for v in ("TA", "TS")]
+    files = export_yearly(spark.createDataFrame(rows, "station string, variable string, ts timestamp, value double, qc int"), str(tmp_path), "level1").collect()
+    assert sorted((f.year, f.kind, f.n_rows) for f in files) == [(y, k, 50) for y in (2023, 2024) for k in ("dt", "qc")]
+    for f in files:
+        head, *lines = open(f.path).read().splitlines()
+        cells = ",0.5," if f.kind == "dt" else ",0,1"
+        assert head == "DATECT,TA,TS" and lines == [f"{t}{cells}" for t in sorted(times) if t.year == f.year]
+
+
 def test_rejected_lines_are_found_without_a_shuffle(spark):
     rows = stream_lines("A", START, 3)
     # Made up: a line cut short, and one of a file without a header.
