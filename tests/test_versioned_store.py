@@ -70,3 +70,18 @@ def test_an_update_that_stops_half_way_is_not_seen(spark, store, monkeypatch):
     assert content(store.read()) == before
     update_half_hours(store, new)
     assert store.versions() == [1, 3] and content(store.read()) != before
+
+
+def test_reading_many_partitions_needs_few_lookup_tasks(spark, tmp_path):
+    store = VersionedStore(spark, str(tmp_path / "wide"))
+    rows = spark.createDataFrame([row for k in range(60) for row in cells(f"S{k}", [0], float(k), ("TA",))], SCHEMA)
+    update_half_hours(store, rows)
+    spark.sparkContext.setJobGroup("wide store", "look up files")
+    try:
+        stored = store.read()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("wide store") for s in status.getJobInfo(job).stageIds]
+    assert stages and sum(s.numTasks for s in stages) <= spark.sparkContext.defaultParallelism
+    assert stored.count() == 60
