@@ -61,6 +61,20 @@ def test_daily_files_wait_for_a_complete_day(spark, tmp_path):
     assert files.count() == 0
 
 
+def test_streamed_records_are_stored_one_row_each(spark, tmp_path):
+    source, store = str(tmp_path / "source"), work_path(spark, "stream-test")
+    spark.createDataFrame([], ls.LINE_SCHEMA).coalesce(1).write.parquet(source)
+    checkpoint = str(tmp_path / "checkpoint")
+    assert ls.raw_ingest(ls.logger_stream(spark, source), store, checkpoint).count() == 0
+    names = [NAMES[0], '"TIMESTAMP","RECORD","TA_4_1_1_Avg","RH_4_1_1"', *NAMES[2:]]
+    texts = [*names, '"2024-01-01 00:10:00",1,4.0,"NAN"', '"2024-01-02 00:20:00",2,6.0,50', "cut off"]
+    spark.createDataFrame(lines("007", texts), ls.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    got = ls.raw_ingest(ls.logger_stream(spark, source), store, checkpoint).collect()
+    want = {(1, "TA_4_1_1_Avg", 4.0), (1, "RH_4_1_1", None), (2, "TA_4_1_1_Avg", 6.0), (2, "RH_4_1_1", 50.0)}
+    assert {(r.record, r.variable, r.value) for r in got} == want and len(got) == len(want)
+    assert spark.read.parquet(f"{store}/records").count() == 2
+
+
 def test_short_flux_lines_are_padded(spark):
     names = "\t".join(["date", "time", *FLUX_COLUMNS])
     rows = [("a", 1, "S", names), ("a", 2, "S", "units"), ("a", 3, "S", "2024-01-01\t24:00\t1.5")]
